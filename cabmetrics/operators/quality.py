@@ -40,7 +40,21 @@ def quality_impact(raw: DataFrame, clean: DataFrame, fare: str = "fare_amount",
     """
     r = rows_and_revenue(raw, fare, cents, "raw_")
     c = rows_and_revenue(clean, fare, cents, "clean_")
-    return impact_columns(r.crossJoin(c))
+    return impact_columns(side_by_side(r, c))
+
+
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row frames into one row.
+
+    The frames are stacked (each row fills only its own columns) and one
+    small aggregate takes the single present value of every column, so no
+    join is needed.
+    """
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f, allowMissingColumns=True)
+    columns = [c for f in frames for c in f.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
 def impact_columns(joined: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.formatting import iso_timestamp_text
 from cabmetrics.functions.ratios import percent_removed
 from cabmetrics.operators.kpis import demand_summary, efficiency_kpis, kpi_eligible, overall_kpis
-from cabmetrics.operators.quality import gross_vs_net, impact_columns, money_sum, quality_impact as impact_of
+from cabmetrics.operators.quality import gross_vs_net, impact_columns, money_sum, quality_impact as impact_of, side_by_side
 from cabmetrics.operators.ranking import top_k
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.context import TripContext
@@ -78,7 +78,7 @@ def build_report(
     """One nested report row: records from the impact, KPIs from the zone means."""
     stamp = F.lit(run_at).cast("timestamp_ntz") if run_at else F.localtimestamp()
     kpis = overall_kpis(zone_kpis)
-    return impact.crossJoin(kpis).select(
+    return side_by_side(impact, kpis).select(
         iso_timestamp_text(stamp).alias("run_at"),
         F.struct("raw_rows", "discarded_rows", "gross_revenue", "net_revenue", "revenue_impact_pct").alias("records"),
         F.struct("avg_fare_per_mile", "avg_fare_per_min", "avg_speed_mph").alias("kpis"),
@@ -109,7 +109,7 @@ class PipelineRun:
         """One row: message, raw and clean counts, quality and report records."""
         q = self.quality.select(F.struct("*").alias("quality"), "raw_rows", "clean_rows")
         r = self.report.select(F.struct("*").alias("report"))
-        return q.crossJoin(r).select(
+        return side_by_side(q, r).select(
             F.concat(F.lit("Run completed. Raw rows: "), F.col("raw_rows").cast("string")).alias("message"),
             "raw_rows",
             "clean_rows",
@@ -154,7 +154,7 @@ def run_pipeline(
     clean_one = refined.agg(
         F.count(F.lit(1)).alias("clean_rows"), money_sum("fare_amount").alias("clean_revenue")
     )
-    quality = persist_table(spark, impact_columns(raw_one.crossJoin(clean_one)), "run", "quality_impact", folder)
+    quality = persist_table(spark, impact_columns(side_by_side(raw_one, clean_one)), "run", "quality_impact", folder)
     load_end = time.perf_counter()
 
     timings = {
