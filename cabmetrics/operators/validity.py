@@ -94,8 +94,18 @@ def fill_passenger_default(df: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 
 
 def measures_as_double(df: DataFrame, columns: Iterable[str] = (DISTANCE, FARE)) -> DataFrame:
-    """Cast decimal or text measures to double; NaN becomes NULL."""
-    return df.withColumns({c: nan_to_null(F.col(c).cast("double")) for c in columns})
+    """Cast decimal or text measures to double; NaN becomes NULL.
+
+    Decimals and integers cannot hold NaN, so they are only cast.
+    """
+    types = dict(df.dtypes)
+
+    def as_double(c: str):
+        cast = F.col(c).cast("double")
+        exact = types[c].startswith("decimal") or types[c] in ("int", "bigint", "smallint", "tinyint")
+        return cast if exact else nan_to_null(cast)
+
+    return df.withColumns({c: as_double(c) for c in columns})
 
 
 def floats_nan_to_null(df: DataFrame) -> DataFrame:

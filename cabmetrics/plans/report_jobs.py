@@ -14,7 +14,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.formatting import iso_timestamp_text
@@ -25,14 +24,32 @@ from cabmetrics.operators.ranking import top_k
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.context import TripContext
 from cabmetrics.plans.output import persist_table
+from cabmetrics.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from cabmetrics.sources.sinks import write_json
 from cabmetrics.workspace import run_folder
 
-REPORT_SCHEMA = StructType.fromDDL(
-    "run_at string, "
-    "records struct<raw_rows:bigint,discarded_rows:bigint,gross_revenue:double,net_revenue:double,revenue_impact_pct:double>, "
-    "kpis struct<avg_fare_per_mile:double,avg_fare_per_min:double,avg_speed_mph:double>, "
-    "timings struct<extract_seconds:double,transform_seconds:double,load_seconds:double,total_seconds:double>"
+REPORT_SCHEMA = schema(
+    ("run_at", STRING),
+    (
+        "records",
+        schema(
+            ("raw_rows", BIGINT),
+            ("discarded_rows", BIGINT),
+            ("gross_revenue", DOUBLE),
+            ("net_revenue", DOUBLE),
+            ("revenue_impact_pct", DOUBLE),
+        ),
+    ),
+    ("kpis", schema(("avg_fare_per_mile", DOUBLE), ("avg_fare_per_min", DOUBLE), ("avg_speed_mph", DOUBLE))),
+    (
+        "timings",
+        schema(
+            ("extract_seconds", DOUBLE),
+            ("transform_seconds", DOUBLE),
+            ("load_seconds", DOUBLE),
+            ("total_seconds", DOUBLE),
+        ),
+    ),
 )
 
 

@@ -15,7 +15,6 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id, blank_to_null, text_number, text_timestamp, text_zone_id
@@ -35,7 +34,16 @@ from cabmetrics.sources.readers import (
     read_zone_lookup,
     table_path,
 )
-from cabmetrics.sources.schemas import REQUIRED_TRIP_FIELDS, REQUIRED_ZONE_FIELDS, TAXI_TRIPS_SCHEMA, TRIP_COLUMN_ALIASES, ZONES_SCHEMA
+from cabmetrics.sources.schemas import (
+    BIGINT,
+    REQUIRED_TRIP_FIELDS,
+    REQUIRED_ZONE_FIELDS,
+    TAXI_TRIPS_SCHEMA,
+    TIMESTAMP_NTZ,
+    TRIP_COLUMN_ALIASES,
+    ZONES_SCHEMA,
+    schema,
+)
 from cabmetrics.sources.sinks import read_table, write_table
 from cabmetrics.workspace import run_folder
 
@@ -163,13 +171,6 @@ def text_feed_trusted_trips(
 
 # --- one schema over all feeds -------------------------------------------
 
-UNIFIED_SCHEMA = StructType.fromDDL(
-    "source string, source_id bigint, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, "
-    "trip_distance double, fare_amount double, passenger_count double, pickup_location_id int, "
-    "dropoff_location_id int"
-)
-
-
 def unify_sources(taxi: DataFrame, files: DataFrame, feed: DataFrame) -> DataFrame:
     """The three feeds in one standard schema with a source label; no filtering."""
     a = taxi.select(
@@ -302,8 +303,8 @@ def capped_year_extract(
     return L.raw_year(trips, rules).orderBy("pickup_datetime", "trip_id").limit(n)
 
 
-LEDGER_SCHEMA = StructType.fromDDL(
-    "data_file_year bigint, data_file_month bigint, rows bigint, completed_at timestamp"
+LEDGER_SCHEMA = schema(
+    ("data_file_year", BIGINT), ("data_file_month", BIGINT), ("rows", BIGINT), ("completed_at", TIMESTAMP_NTZ)
 )
 
 

@@ -18,10 +18,16 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cabmetrics.sources.schemas import REQUIRED_TRIP_FIELDS, REQUIRED_ZONE_FIELDS, TRIP_COLUMN_ALIASES
+from cabmetrics.sources.schemas import (
+    REQUIRED_TRIP_FIELDS,
+    REQUIRED_ZONE_FIELDS,
+    STRING,
+    TRIP_COLUMN_ALIASES,
+    schema,
+)
 
-CHECK_SCHEMA = StructType.fromDDL(
-    "source string, field string, found_column string, found_type string, status string"
+CHECK_SCHEMA = schema(
+    ("source", STRING), ("field", STRING), ("found_column", STRING), ("found_type", STRING), ("status", STRING)
 )
 
 # Field kinds and the stored types each accepts; text is accepted for all.

@@ -6,39 +6,103 @@ and lets the Parquet reader prune to the columns a job uses.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+STRING = StringType()
+BIGINT = LongType()
+INT = IntegerType()
+DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
+TIMESTAMP_NTZ = TimestampNTZType()
+TIMESTAMP = TimestampType()
+DISTANCE_DECIMAL = DecimalType(9, 2)
+MONEY_DECIMAL = DecimalType(10, 2)
+
+
+def schema(*fields: tuple[str, DataType]) -> StructType:
+    """A nullable struct from (name, type) pairs."""
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
 # Warehouse copy of the trip feed: one row per delivered trip record.
-TAXI_TRIPS_SCHEMA = StructType.fromDDL(
-    "trip_id bigint, vendor_id string, pickup_datetime timestamp_ntz, "
-    "dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance decimal(9,2), "
-    "rate_code string, store_and_fwd_flag string, payment_type string, "
-    "fare_amount decimal(10,2), extra decimal(10,2), mta_tax decimal(10,2), "
-    "tip_amount decimal(10,2), tolls_amount decimal(10,2), imp_surcharge decimal(10,2), "
-    "airport_fee decimal(10,2), total_amount decimal(10,2), pickup_location_id string, "
-    "dropoff_location_id string, data_file_year bigint, data_file_month bigint"
+TAXI_TRIPS_SCHEMA = schema(
+    ("trip_id", BIGINT),
+    ("vendor_id", STRING),
+    ("pickup_datetime", TIMESTAMP_NTZ),
+    ("dropoff_datetime", TIMESTAMP_NTZ),
+    ("passenger_count", BIGINT),
+    ("trip_distance", DISTANCE_DECIMAL),
+    ("rate_code", STRING),
+    ("store_and_fwd_flag", STRING),
+    ("payment_type", STRING),
+    ("fare_amount", MONEY_DECIMAL),
+    ("extra", MONEY_DECIMAL),
+    ("mta_tax", MONEY_DECIMAL),
+    ("tip_amount", MONEY_DECIMAL),
+    ("tolls_amount", MONEY_DECIMAL),
+    ("imp_surcharge", MONEY_DECIMAL),
+    ("airport_fee", MONEY_DECIMAL),
+    ("total_amount", MONEY_DECIMAL),
+    ("pickup_location_id", STRING),
+    ("dropoff_location_id", STRING),
+    ("data_file_year", BIGINT),
+    ("data_file_month", BIGINT),
 )
 
 # The same fleet in the layout of the public monthly trip files.
-TRIP_FILES_SCHEMA = StructType.fromDDL(
-    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
-    "passenger_count double, trip_distance double, RatecodeID double, store_and_fwd_flag string, "
-    "PULocationID bigint, DOLocationID bigint, payment_type bigint, fare_amount double, "
-    "extra double, mta_tax double, tip_amount double, tolls_amount double, "
-    "improvement_surcharge double, total_amount double, congestion_surcharge double, "
-    "airport_fee double"
+TRIP_FILES_SCHEMA = schema(
+    ("VendorID", BIGINT),
+    ("tpep_pickup_datetime", TIMESTAMP_NTZ),
+    ("tpep_dropoff_datetime", TIMESTAMP_NTZ),
+    ("passenger_count", DOUBLE),
+    ("trip_distance", DOUBLE),
+    ("RatecodeID", DOUBLE),
+    ("store_and_fwd_flag", STRING),
+    ("PULocationID", BIGINT),
+    ("DOLocationID", BIGINT),
+    ("payment_type", BIGINT),
+    ("fare_amount", DOUBLE),
+    ("extra", DOUBLE),
+    ("mta_tax", DOUBLE),
+    ("tip_amount", DOUBLE),
+    ("tolls_amount", DOUBLE),
+    ("improvement_surcharge", DOUBLE),
+    ("total_amount", DOUBLE),
+    ("congestion_surcharge", DOUBLE),
+    ("airport_fee", DOUBLE),
 )
 
 # Hand-keyed text export: every field is text as typed.
-TEXT_FEED_SCHEMA = StructType.fromDDL(
-    "record_id bigint, tpep_pickup_datetime string, tpep_dropoff_datetime string, "
-    "trip_distance string, fare_amount string, passenger_count string, "
-    "PULocationID string, DOLocationID string, remarks string"
+TEXT_FEED_SCHEMA = schema(
+    ("record_id", BIGINT),
+    ("tpep_pickup_datetime", STRING),
+    ("tpep_dropoff_datetime", STRING),
+    ("trip_distance", STRING),
+    ("fare_amount", STRING),
+    ("passenger_count", STRING),
+    ("PULocationID", STRING),
+    ("DOLocationID", STRING),
+    ("remarks", STRING),
 )
 
 # Zone lookup; text columns may hold the missing-value token.
-ZONES_SCHEMA = StructType.fromDDL(
-    "LocationID int, Borough string, Zone string, service_zone string"
+ZONES_SCHEMA = schema(
+    ("LocationID", INT),
+    ("Borough", STRING),
+    ("Zone", STRING),
+    ("service_zone", STRING),
 )
 
 # Names that a trip source may use for the plain column names.
