@@ -127,6 +127,45 @@ def filter_iqr(
     return df.where(fences.keeps()), fences
 
 
+def _fences_from_histogram(hist: DataFrame, column: str, rules: CleaningRules) -> Fences:
+    """Exact fences of ``column`` from a histogram with a count column ``__w``."""
+    # percentile with a weight accepts a value on several histogram rows.
+    present = hist.where(F.col(column).isNotNull())
+    q = present.agg(
+        F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("n"),
+        F.percentile(column, F.array(F.lit(0.25), F.lit(0.75)), F.col("__w")).alias("q"),
+    ).select("n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    row = with_fences(q, rules.iqr_factor).first()
+    return Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"])
+
+
+def fit_fence_chain(
+    df: DataFrame,
+    columns: tuple[str, ...],
+    rules: CleaningRules = DEFAULT_RULES,
+) -> list[Fences]:
+    """Exact chained fences (each fitted on the survivors of the previous) in one scan of ``df``.
+
+    ``df`` is collapsed once into a histogram of its distinct value
+    combinations with their counts (a distributed aggregate that combines
+    map-side); every fence is then fitted on that small histogram, filtered
+    by the fences before it.  The result equals fitting each column on the
+    filtered rows, without reading the rows again.
+    """
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    hist = values.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w")).persist()
+    try:
+        fitted: list[Fences] = []
+        remaining = hist
+        for column in columns:
+            fences = _fences_from_histogram(remaining, column, rules)
+            fitted.append(fences)
+            remaining = remaining.where(fences.keeps(F.col(column)))
+        return fitted
+    finally:
+        hist.unpersist()
+
+
 def filter_iqr_chain(
     df: DataFrame,
     columns: tuple[str, ...],

@@ -22,7 +22,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.functions.time import duration_minutes, pickup_hour, time_band, weekday_name
 from cabmetrics.operators import validity as V
-from cabmetrics.operators.outliers import Fences, fit_fences
+from cabmetrics.operators.outliers import Fences, fit_fence_chain, fit_fences
 from cabmetrics.operators.zones import ZONE_COLUMNS, attach_zones
 
 
@@ -74,9 +74,13 @@ def clean_trips(
     """
     typed = V.measures_as_double(raw)
     validated = V.keep(typed, V.time_order() & V.positive_measures())
-    distance = fit_fences(validated, V.DISTANCE, rules, exact)
+    if exact:
+        # One scan for both fences, from the (distance, fare) histogram.
+        distance, fare = fit_fence_chain(validated, (V.DISTANCE, V.FARE), rules)
+    else:
+        distance = fit_fences(validated, V.DISTANCE, rules, exact)
+        fare = fit_fences(validated.where(distance.keeps()), V.FARE, rules, exact)
     after_distance = validated.where(distance.keeps())
-    fare = fit_fences(after_distance, V.FARE, rules, exact)
     after_fare = after_distance.where(fare.keeps())
     filled = V.fill_passenger_default(after_fare, rules)
     cleaned = V.keep(filled, V.within_caps(rules=rules))

@@ -13,7 +13,7 @@ JOBS = {
     name: getattr(module, name)
     for module in (cleaning_jobs, kpi_jobs, model_jobs, report_jobs, source_jobs, trip_stream)
     for name in REFERENCE_SQL
-    if hasattr(module, name)
+    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
 }
 
 # The odd tables (nulls, repeated rows, repeated keys) exercise the core rules.

@@ -256,3 +256,24 @@ def test_default_rules_are_the_documented_thresholds():
     assert (r.year, r.iqr_factor, r.passenger_default, r.distance_cap, r.fare_cap, r.min_kpi_minutes, r.top_k) == (
         2022, 1.5, 1, 100.0, 500.0, 1.0, 10
     )
+
+
+def test_fence_chain_from_one_histogram_equals_fitting_in_turn(spark, data_root):
+    from cabmetrics.operators.outliers import fit_fence_chain
+    from cabmetrics.plans.context import TripContext
+
+    validated = TripContext(spark, f"{data_root}/sf0.01").cleaning.validated
+    chained = fit_fence_chain(validated, ("trip_distance", "fare_amount"))
+    distance = fit_fences(validated, "trip_distance")
+    fare = fit_fences(validated.where(distance.keeps()), "fare_amount")
+    assert chained == [distance, fare]
+
+
+def test_fence_chain_on_the_hand_computed_pairs(spark):
+    from cabmetrics.operators.outliers import fit_fence_chain
+
+    pairs = [(1.0, 10.0), (2.0, 11.0), (3.0, 12.0), (4.0, 13.0), (5.0, 18.0), (100.0, 40.0), (2.0, 11.0)]
+    df = spark.createDataFrame(pairs, "trip_distance double, fare_amount double")
+    d, f = fit_fence_chain(df, ("trip_distance", "fare_amount"))
+    assert d.n == 7 and f.n == 6
+    assert (d.q1, d.q3) == (2.0, 4.5)
