@@ -139,6 +139,25 @@ def _fences_from_histogram(hist: DataFrame, column: str, rules: CleaningRules) -
     return Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"])
 
 
+def fences_from_histogram_chain(
+    hist: DataFrame,
+    columns: tuple[str, ...],
+    rules: CleaningRules = DEFAULT_RULES,
+) -> list[Fences]:
+    """Chained exact fences from a histogram of value combinations with counts ``__w``.
+
+    Each fence is fitted on the histogram rows that pass the fences before
+    it, which equals fitting it on the surviving rows themselves.
+    """
+    fitted: list[Fences] = []
+    remaining = hist
+    for column in columns:
+        fences = _fences_from_histogram(remaining, column, rules)
+        fitted.append(fences)
+        remaining = remaining.where(fences.keeps(F.col(column)))
+    return fitted
+
+
 def fit_fence_chain(
     df: DataFrame,
     columns: tuple[str, ...],
@@ -155,13 +174,7 @@ def fit_fence_chain(
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
     hist = values.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w")).persist()
     try:
-        fitted: list[Fences] = []
-        remaining = hist
-        for column in columns:
-            fences = _fences_from_histogram(remaining, column, rules)
-            fitted.append(fences)
-            remaining = remaining.where(fences.keeps(F.col(column)))
-        return fitted
+        return fences_from_histogram_chain(hist, columns, rules)
     finally:
         hist.unpersist()
 

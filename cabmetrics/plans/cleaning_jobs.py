@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.operators import validity as V
-from cabmetrics.operators.kpis import kpi_eligible
 from cabmetrics.operators.outliers import fences_frame
 from cabmetrics.operators.profiling import profile_missing, profile_present
 from cabmetrics.operators.quality import money_sum
@@ -23,21 +22,11 @@ from cabmetrics.operators.zones import bounded_broadcast
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.context import TripContext
 from cabmetrics.plans.output import persist_table
+from cabmetrics.workspace import run_folder
 
 log = logging.getLogger("cabmetrics")
 
 
-def rule_reject_counts(raw: DataFrame) -> dict[str, int]:
-    """Rows rejected by rule 1 (time order) and rule 2 (positive measures), one scan."""
-    t = V.holds(V.time_order())
-    p = V.holds(V.positive_measures())
-    row = raw.agg(
-        F.count_if(~t).alias("time_order"),
-        F.count_if(t & ~p).alias("positive"),
-    ).first()
-    return {"time_order": int(row["time_order"]), "positive": int(row["positive"])}
-
-
 def trusted_trips(
     spark: SparkSession,
     tables_dir: str,
@@ -46,11 +35,20 @@ def trusted_trips(
 ) -> DataFrame:
     """Clean one year of raw trips by the ordered rules, attach pickup zones, write the layer."""
     ctx = TripContext(spark, tables_dir, rules)
-    counts = rule_reject_counts(ctx.raw)
+    folder = run_folder(spark, "trusted_trips", output_dir)
+    record_rule_rejects(spark, ctx, folder)
+    return persist_table(spark, ctx.trusted, "trusted_trips", "trusted", folder)
+
+
+def record_rule_rejects(spark: SparkSession, ctx: TripContext, folder: str) -> None:
+    """Log the rule 1-2 reject counts and fences, and store the counts beside the layer."""
+    counts = ctx.cleaning.rule_rejects
     log.info("rejected by time order: %d, by positive measures: %d", counts["time_order"], counts["positive"])
     for f in ctx.cleaning.fences:
         log.info("fences %s: n=%d q1=%s q3=%s [%s, %s]", f.column, f.n, f.q1, f.q3, f.lower, f.upper)
-    return persist_table(spark, ctx.trusted, "trusted_trips", "trusted", output_dir)
+    spark.createDataFrame(
+        [(rule, n) for rule, n in counts.items()], "rule string, rejected_rows bigint"
+    ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/rule_rejects")
 
 
 def approx_trusted_trips(
@@ -70,7 +68,10 @@ def refined_trips(
 ) -> DataFrame:
     """Trusted trips plus hour, weekday, minutes and time band; writes the layer."""
     ctx = TripContext(spark, tables_dir, rules)
-    return persist_table(spark, ctx.refined, "refined_trips", "refined", output_dir)
+    folder = run_folder(spark, "refined_trips", output_dir)
+    record_rule_rejects(spark, ctx, folder)
+    trusted = persist_table(spark, ctx.trusted, "refined_trips", "trusted", folder)
+    return persist_table(spark, L.refine(trusted, rules), "refined_trips", "refined", folder)
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, job: str, output_dir: str | None) -> DataFrame:

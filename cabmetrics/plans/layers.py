@@ -22,7 +22,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.functions.time import duration_minutes, pickup_hour, time_band, weekday_name
 from cabmetrics.operators import validity as V
-from cabmetrics.operators.outliers import Fences, fit_fence_chain, fit_fences
+from cabmetrics.operators.outliers import Fences, fences_from_histogram_chain, fit_fences
 from cabmetrics.operators.zones import ZONE_COLUMNS, attach_zones
 
 
@@ -36,6 +36,8 @@ class CleanedTrips:
     trusted: DataFrame  # cleaned rows with zone attributes
     distance_fences: Fences
     fare_fences: Fences
+    # Raw rows removed by rule 1 (time order) and rule 2 (positive measures).
+    rule_rejects: dict[str, int]
 
     @property
     def fences(self) -> list[Fences]:
@@ -75,18 +77,61 @@ def clean_trips(
     typed = V.measures_as_double(raw)
     validated = V.keep(typed, V.time_order() & V.positive_measures())
     if exact:
-        # One scan for both fences, from the (distance, fare) histogram.
-        distance, fare = fit_fence_chain(validated, (V.DISTANCE, V.FARE), rules)
+        distance, fare, rejects = _fit_exact(typed, rules)
     else:
         distance = fit_fences(validated, V.DISTANCE, rules, exact)
         fare = fit_fences(validated.where(distance.keeps()), V.FARE, rules, exact)
+        rejects = _rule_rejects(typed)
     after_distance = validated.where(distance.keeps())
     after_fare = after_distance.where(fare.keeps())
     filled = V.fill_passenger_default(after_fare, rules)
     cleaned = V.keep(filled, V.within_caps(rules=rules))
     key = ascii_int_id("pickup_location_id") if zone_key is None else zone_key
     trusted = attach_zones(cleaned, zones, key, rules)
-    return CleanedTrips(validated, after_distance, cleaned, trusted, distance, fare)
+    return CleanedTrips(validated, after_distance, cleaned, trusted, distance, fare, rejects)
+
+
+MEASURES = (V.DISTANCE, V.FARE)
+
+
+def _rule_stage() -> Column:
+    """1 where rule 1 fails, 2 where rule 2 fails, 0 for rows that pass both."""
+    return (
+        F.when(~V.holds(V.time_order()), F.lit(1))
+        .when(~V.holds(V.positive_measures()), F.lit(2))
+        .otherwise(F.lit(0))
+    )
+
+
+def _fit_exact(typed: DataFrame, rules: CleaningRules) -> tuple[Fences, Fences, dict[str, int]]:
+    """Both fences and the rule 1-2 reject counts from one scan of the raw rows.
+
+    The scan builds a histogram of (stage, distance, fare) with counts, where
+    rejected rows carry no measures and so collapse into one row per stage.
+    The reject counts and both chained fences are then read off the cached
+    histogram.
+    """
+    stage = _rule_stage()
+    hist = (
+        typed.select(stage.alias("__stage"), *[F.when(stage == 0, F.col(c)).alias(c) for c in MEASURES])
+        .groupBy("__stage", *MEASURES)
+        .agg(F.count(F.lit(1)).alias("__w"))
+        .persist()
+    )
+    try:
+        # At most three rows: one per stage.
+        per_stage = {r[0]: int(r[1]) for r in hist.groupBy("__stage").agg(F.sum("__w")).collect()}
+        distance, fare = fences_from_histogram_chain(hist.where(F.col("__stage") == 0), MEASURES, rules)
+    finally:
+        hist.unpersist()
+    return distance, fare, {"time_order": per_stage.get(1, 0), "positive": per_stage.get(2, 0)}
+
+
+def _rule_rejects(typed: DataFrame) -> dict[str, int]:
+    row = typed.agg(
+        F.count_if(_rule_stage() == 1).alias("time_order"), F.count_if(_rule_stage() == 2).alias("positive")
+    ).first()
+    return {"time_order": int(row["time_order"]), "positive": int(row["positive"])}
 
 
 def refine(trusted: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

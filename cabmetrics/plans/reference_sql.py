@@ -553,6 +553,41 @@ UNION ALL SELECT LocationID, 'shared_zone_name', Zone FROM z WHERE Zone <> 'N/A'
 UNION ALL SELECT LocationID, 'near_duplicate_name', Zone FROM z WHERE spellings > 1
 UNION ALL SELECT LocationID, 'edge_spaces', Zone FROM z WHERE Zone LIKE ' %' OR Zone LIKE '% '"""
 
+# Each raw row with the first rule that drops it, else 'kept'.
+REJECT_TAGS_CTE = """tagged AS (
+  SELECT s.*, CASE
+      WHEN NOT coalesce(s.pickup_datetime < s.dropoff_datetime, false) THEN 'time_order'
+      WHEN NOT coalesce(s.trip_distance > 0 AND s.fare_amount > 0, false) THEN 'positive'
+      WHEN NOT coalesce(s.trip_distance >= dq.q1 - 1.5 * (dq.q3 - dq.q1)
+                        AND s.trip_distance <= dq.q3 + 1.5 * (dq.q3 - dq.q1), false) THEN 'distance_iqr'
+      WHEN NOT coalesce(s.fare_amount >= fq.q1 - 1.5 * (fq.q3 - fq.q1)
+                        AND s.fare_amount <= fq.q3 + 1.5 * (fq.q3 - fq.q1), false) THEN 'fare_iqr'
+      WHEN NOT coalesce(s.trip_distance < 100 AND s.fare_amount < 500, false) THEN 'caps'
+      ELSE 'kept' END AS reason
+  FROM src s, dq, fq
+)"""
+
+REJECT_REASONS_BY_ZONE_SQL = f"""{TRUSTED_CTES},
+{REJECT_TAGS_CTE}
+SELECT pickup_location_id, reason, count(*) AS rows FROM tagged GROUP BY 1, 2"""
+
+MONEY = "CAST(coalesce(sum(CAST(fare_amount AS DECIMAL(18, 2))), 0) AS DOUBLE)"
+
+CLEANING_STAGE_COUNTS_SQL = f"""{TRUSTED_CTES},
+stages AS (
+  SELECT 'raw' AS stage, 1 AS stage_order, count(*) AS rows, {MONEY} AS revenue FROM src
+  UNION ALL SELECT 'time_order', 2, count(*), {MONEY} FROM src WHERE pickup_datetime < dropoff_datetime
+  UNION ALL SELECT 'positive', 3, count(*), {MONEY} FROM r2
+  UNION ALL SELECT 'distance_iqr', 4, count(*), {MONEY} FROM r3
+  UNION ALL SELECT 'fare_iqr', 5, count(*), {MONEY} FROM r4
+  UNION ALL SELECT 'caps', 6, count(*), {MONEY} FROM r6
+  UNION ALL SELECT 'zone_matched', 7, count(*), {MONEY} FROM trusted WHERE LocationID IS NOT NULL
+  UNION ALL SELECT 'kpi_eligible', 8, count(*), {MONEY} FROM eligible
+)
+SELECT stage, CAST(stage_order AS INTEGER) AS stage_order, rows,
+       lag(rows) OVER (ORDER BY stage_order) - rows AS removed, revenue
+FROM stages"""
+
 REFERENCE_SQL: dict[str, str] = {
     "trusted_trips": TRUSTED_TRIPS_SQL,
     "refined_trips": REFINED_TRIPS_SQL,
@@ -606,4 +641,6 @@ REFERENCE_SQL: dict[str, str] = {
     "unified_trip_sources": UNIFIED_TRIP_SOURCES_SQL,
     "zone_lookup_load": ZONE_LOOKUP_LOAD_SQL,
     "zone_lookup_issues": ZONE_LOOKUP_ISSUES_SQL,
+    "reject_reasons_by_zone": REJECT_REASONS_BY_ZONE_SQL,
+    "cleaning_stage_counts": CLEANING_STAGE_COUNTS_SQL,
 }

@@ -59,13 +59,15 @@ def read_zone_lookup(
     """The zone lookup with its declared schema and ``token`` read as NULL.
 
     ``fmt='csv'`` reads the quoted, headed CSV export.  The CSV reader's own
-    null handling is switched off (it would also turn empty text into NULL);
-    the token is replaced exactly afterwards for both formats.
+    null marker is set to a character that never occurs, so quoted empty
+    text stays empty text (an absent field is still NULL); the token is
+    replaced exactly afterwards for both formats.
     """
     if fmt == "csv":
         raw = (
             spark.read.schema(ZONES_SCHEMA)
             .option("header", True)
+            .option("nullValue", "\u0000")
             .option("quote", '"')
             .option("escape", '"')
             .option("mode", "FAILFAST")
