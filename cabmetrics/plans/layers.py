@@ -43,6 +43,16 @@ class CleanedTrips:
     def fences(self) -> list[Fences]:
         return [self.distance_fences, self.fare_fences]
 
+    def kept(self, rules: CleaningRules = DEFAULT_RULES) -> Column:
+        """Predicate over raw rows with double measures: the row survives rules 1-6."""
+        return V.holds(
+            V.time_order()
+            & V.positive_measures()
+            & self.distance_fences.keeps()
+            & self.fare_fences.keeps()
+            & V.within_caps(rules=rules)
+        )
+
 
 def raw_year(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Trips picked up inside the rules' year; NULL pickups drop out."""

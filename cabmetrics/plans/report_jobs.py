@@ -19,7 +19,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.formatting import iso_timestamp_text
 from cabmetrics.functions.ratios import percent_removed
 from cabmetrics.operators.kpis import demand_summary, efficiency_kpis, kpi_eligible, overall_kpis
-from cabmetrics.operators.quality import gross_vs_net, impact_columns, money_sum, quality_impact as impact_of, side_by_side
+from cabmetrics.operators.quality import gross_vs_net, impact_columns, money_sum, side_by_side
 from cabmetrics.operators.ranking import top_k
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.context import TripContext
@@ -53,10 +53,33 @@ REPORT_SCHEMA = schema(
 )
 
 
+def kept_flagged(ctx: TripContext) -> DataFrame:
+    """Raw rows (double measures) with ``__kept``: whether the row reaches the refined layer.
+
+    Cleaning only removes rows and the zone join neither adds nor drops any,
+    so raw and clean totals come from one scan of the raw rows.
+    """
+    from cabmetrics.operators.validity import measures_as_double
+
+    return measures_as_double(ctx.raw).withColumn("__kept", ctx.cleaning.kept(ctx.rules))
+
+
+def raw_and_clean_totals(flagged: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Raw and clean rows and fare revenue, overall or per ``keys``, in one aggregate."""
+    kept = F.col("__kept")
+    aggs = [
+        F.count(F.lit(1)).alias("raw_rows"),
+        money_sum("fare_amount").alias("raw_revenue"),
+        F.count_if(kept).alias("clean_rows"),
+        money_sum(F.when(kept, F.col("fare_amount"))).alias("clean_revenue"),
+    ]
+    return flagged.groupBy(*keys).agg(*aggs) if keys else flagged.agg(*aggs)
+
+
 def quality_impact(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows and fare revenue removed between the raw and the refined trips."""
+    """Rows and fare revenue removed between the raw and the refined trips (one scan)."""
     ctx = TripContext(spark, tables_dir, rules)
-    return impact_of(ctx.raw, ctx.refined)
+    return impact_columns(raw_and_clean_totals(kept_flagged(ctx)))
 
 
 def gross_vs_net_revenue(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -68,13 +91,7 @@ def monthly_quality_impact(spark: SparkSession, tables_dir: str, rules: Cleaning
     """Cleaning impact per monthly delivery; cleaning itself runs over the whole year."""
     ctx = TripContext(spark, tables_dir, rules)
     keys = ["data_file_year", "data_file_month"]
-    raw = ctx.raw.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("raw_rows"), money_sum("fare_amount").alias("raw_revenue")
-    )
-    clean = ctx.refined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("clean_rows"), money_sum("fare_amount").alias("clean_revenue")
-    )
-    joined = raw.join(clean, keys, "left").fillna({"clean_rows": 0, "clean_revenue": 0.0})
+    joined = raw_and_clean_totals(kept_flagged(ctx), keys)
     return joined.select(
         *keys,
         F.col("raw_rows").cast("bigint").alias("raw_rows"),

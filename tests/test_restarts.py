@@ -108,3 +108,32 @@ def test_stream_valid_rows_follow_the_row_rules(spark):
     expected = sorted(r[0] for r in rows if r[2] is not None and r[2].year == 2022 and r[9] is not None and 0 < r[9] < 500)
     assert ids == expected
     assert valid.where(F.col("passenger_count").isNull()).count() == 0
+
+
+ZONES_DDL = "LocationID int, Borough string, Zone string, service_zone string"
+
+
+def test_late_rows_update_their_hour_window(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    zones = spark.createDataFrame([(100, "B", "Z", "Core"), (101, "B", "Y", "Core")], ZONES_DDL)
+    on_time = [trip(i, 1) for i in range(0, 6)]
+    write_batch(spark, on_time, scratch, "a")
+    out = f"{scratch}/job"
+    S.run_changelog(S.hourly_zone_counts(S.read_trip_stream(spark, f"{scratch}/in"), zones), out)
+    # A later file brings a row whose pickup falls in an hour already emitted.
+    late = [trip(3000, 1), trip(7, 1)]
+    late[0] = late[0][:2] + (on_time[0][2], on_time[0][3]) + late[0][4:]
+    write_batch(spark, late, scratch, "b")
+    agg = S.hourly_zone_counts(S.read_trip_stream(spark, f"{scratch}/in"), zones)
+    changes = S.run_changelog(agg, out)
+    got = {
+        (r["window_start"], r["LocationID"]): r["trip_count"]
+        for r in S.latest_per_key(spark, changes, ["window_start", "window_end", "LocationID"], agg).collect()
+    }
+    expected = {}
+    for r in on_time + late:
+        zone = int(r[17]) if int(r[17]) in (100, 101) else None  # id 102 is not in the lookup
+        key = (r[2].replace(minute=0, second=0), zone)
+        expected[key] = expected.get(key, 0) + 1
+    assert got == expected
+    assert spark.read.parquet(changes).select("batch").distinct().count() == 2
