@@ -384,10 +384,12 @@ def duplicate_trip_records(spark: SparkSession, tables_dir: str, rules: Cleaning
     """
     trips = read_taxi_trips(spark, table_path(tables_dir, "taxi_trips"))
     versions = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
+    # The month set of one trip id is bounded by the number of deliveries, so
+    # its size replaces a distinct count (which would add a shuffle).
     per_id = versions.groupBy("trip_id").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("distinct_versions"),
-        F.count_distinct("data_file_month").alias("months"),
+        F.size(F.collect_set("data_file_month")).cast("bigint").alias("months"),
     )
     return per_id.where(F.col("copies") > 1).select(
         "trip_id",
