@@ -48,7 +48,7 @@ def record_rule_rejects(spark: SparkSession, ctx: TripContext, folder: str) -> N
         log.info("fences %s: n=%d q1=%s q3=%s [%s, %s]", f.column, f.n, f.q1, f.q3, f.lower, f.upper)
     spark.createDataFrame(
         [(rule, n) for rule, n in counts.items()], "rule string, rejected_rows bigint"
-    ).coalesce(1).write.mode("overwrite").parquet(f"{folder}/rule_rejects")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{folder}/rule_rejects")
 
 
 def approx_trusted_trips(

@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    With partition columns the write replaces only the partitions present in
-    ``df`` (dynamic overwrite) and leaves the others untouched, so re-running
-    one delivery replaces its rows instead of adding to them.
+    Without partition columns the path must not exist yet: nothing already
+    there is ever replaced.  With partition columns the write replaces only
+    the partitions present in ``df`` (dynamic overwrite) and leaves the
+    others untouched, so re-running one delivery replaces its own rows in
+    the table instead of adding to them.
     """
-    writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = (
+            df.write.format("parquet")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+        )
+    else:
+        writer = df.write.format("parquet").mode("errorifexists")
     writer.save(path)
 
 
@@ -26,5 +34,5 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) ->
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON lines, keeping NULL fields as explicit nulls."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write a small ``df`` (a report) as one JSON-lines file at a new ``path``, NULL fields kept."""
+    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", False).json(path)

@@ -92,12 +92,24 @@ def test_stream_counters_update_across_batches(spark, scratch):
     stream = S.read_trip_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
     agg = stream.groupBy("data_file_month").agg(F.count(F.lit(1)).alias("rows_received"))
     changes = S.run_changelog(agg, out)
-    assert spark.read.parquet(changes).select("batch").distinct().count() == 2
-    latest = {r["data_file_month"]: r["rows_received"] for r in S.latest_per_key(spark, changes, ["data_file_month"], agg).collect()}
+    assert S.changelog(spark, changes, agg).select("batch").distinct().count() == 2
     expected = {}
     for r in rows:
         expected[r[-1]] = expected.get(r[-1], 0) + 1
-    assert latest == expected
+
+    def latest():
+        return {
+            r["data_file_month"]: r["rows_received"]
+            for r in S.latest_per_key(spark, changes, ["data_file_month"], agg).collect()
+        }
+
+    assert latest() == expected
+    # A replayed batch writes its rows again under a new attempt; the result is unchanged.
+    first = S.changelog(spark, changes, agg).where("batch = 0").drop("batch", "attempt")
+    first.withColumns({"batch": F.lit(0).cast("bigint"), "attempt": F.lit("f" * 32)}).write.parquet(
+        f"{changes}/{0:012d}-replay"
+    )
+    assert latest() == expected
 
 
 def test_stream_valid_rows_follow_the_row_rules(spark):
@@ -136,4 +148,4 @@ def test_late_rows_update_their_hour_window(spark, scratch):
         key = (r[2].replace(minute=0, second=0), zone)
         expected[key] = expected.get(key, 0) + 1
     assert got == expected
-    assert spark.read.parquet(changes).select("batch").distinct().count() == 2
+    assert S.changelog(spark, changes, agg).select("batch").distinct().count() == 2
