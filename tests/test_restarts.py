@@ -131,12 +131,12 @@ def test_late_rows_update_their_hour_window(spark, scratch):
     on_time = [trip(i, 1) for i in range(0, 6)]
     write_batch(spark, on_time, scratch, "a")
     out = f"{scratch}/job"
-    S.run_changelog(S.hourly_zone_counts(S.read_trip_stream(spark, f"{scratch}/in"), zones), out)
+    S.run_changelog(S.hourly_zone_windows(S.read_trip_stream(spark, f"{scratch}/in"), zones), out)
     # A later file brings a row whose pickup falls in an hour already emitted.
     late = [trip(3000, 1), trip(7, 1)]
     late[0] = late[0][:2] + (on_time[0][2], on_time[0][3]) + late[0][4:]
     write_batch(spark, late, scratch, "b")
-    agg = S.hourly_zone_counts(S.read_trip_stream(spark, f"{scratch}/in"), zones)
+    agg = S.hourly_zone_windows(S.read_trip_stream(spark, f"{scratch}/in"), zones)
     changes = S.run_changelog(agg, out)
     got = {
         (r["window_start"], r["LocationID"]): r["trip_count"]
