@@ -588,6 +588,122 @@ SELECT stage, CAST(stage_order AS INTEGER) AS stage_order, rows,
        lag(rows) OVER (ORDER BY stage_order) - rows AS removed, revenue
 FROM stages"""
 
+# --- single steps ------------------------------------------------------------
+
+RAW_SQL = f"""WITH {RAW_CTE}
+SELECT * FROM raw"""
+
+FILTER_TIME_ORDER_SQL = f"""WITH {RAW_CTE}
+SELECT * FROM raw WHERE pickup_datetime < dropoff_datetime"""
+
+FILTER_POSITIVE_SQL = f"""WITH {RAW_CTE}
+SELECT * FROM raw WHERE trip_distance > 0 AND fare_amount > 0"""
+
+FILTER_IQR_SQL = f"""{TRUSTED_CTES}
+SELECT * FROM r3"""
+
+FILTER_IQR_CHAIN_SQL = f"""{TRUSTED_CTES}
+SELECT * FROM r4"""
+
+DROP_MISSING_SQL = f"""WITH {RAW_CTE}
+SELECT * FROM raw
+WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND trip_distance IS NOT NULL AND fare_amount IS NOT NULL"""
+
+FILL_DEFAULTS_SQL = f"""WITH {RAW_CTE}
+SELECT * REPLACE (coalesce(passenger_count, 1) AS passenger_count) FROM raw"""
+
+FILTER_CAPS_SQL = f"""{TRUSTED_CTES}
+SELECT * FROM src WHERE trip_distance < 100 AND fare_amount < 500"""
+
+FILTER_KPI_ELIGIBLE_SQL = f"""{TRUSTED_CTES}
+SELECT * EXCLUDE (fare_per_mile, fare_per_min, speed_mph) FROM eligible"""
+
+SELECT_COLUMNS_SQL = f"""SELECT Zone, Borough, avg_fare_per_mile, trip_count FROM ({TOP_PROFITABLE_ZONES_SQL})"""
+
+JOIN_ZONE_LOOKUP_SQL = f"""WITH {RAW_CTE},
+{ZONES_CTE}
+SELECT raw.*, zl.LocationID, zl.Borough, zl.Zone, zl.service_zone
+FROM raw LEFT JOIN zl ON zl.LocationID = {ZONE_KEY.format(c="raw.pickup_location_id")}"""
+
+ROW_COUNTS_SQL = f"""{TRUSTED_CTES},
+{REJECT_TAGS_CTE}
+SELECT count(*) AS raw_rows,
+       count(*) FILTER (WHERE reason = 'time_order') AS rejected_time_order,
+       count(*) FILTER (WHERE reason = 'positive') AS rejected_positive,
+       count(*) FILTER (WHERE reason = 'distance_iqr') AS rejected_distance_iqr,
+       count(*) FILTER (WHERE reason = 'fare_iqr') AS rejected_fare_iqr,
+       count(*) FILTER (WHERE reason IN ('caps', 'kept')) AS after_outliers,
+       count(*) FILTER (WHERE reason = 'caps') AS rejected_caps,
+       count(*) FILTER (WHERE reason = 'kept') AS final_rows
+FROM tagged"""
+
+REVENUE_TOTAL_SQL = f"""SELECT gross_revenue, net_revenue FROM ({QUALITY_IMPACT_SQL})"""
+
+ZONE_KPIS_SQL = f"""{TRUSTED_CTES},
+{_ranked("eligible", "Zone, Borough")}
+SELECT Zone, Borough, trip_count, avg_fare_per_mile, avg_fare_per_min, avg_speed_mph FROM kpi"""
+
+RANK_PROFITABILITY_SQL = f"""{TRUSTED_CTES},
+{_ranked("eligible", "Zone, Borough")}
+SELECT Zone, Borough, trip_count, avg_fare_per_mile, avg_fare_per_min, avg_speed_mph, profitability_rank FROM ranked"""
+
+RANK_EFFICIENCY_SQL = f"""{TRUSTED_CTES},
+{_ranked("eligible", "Zone, Borough")}
+SELECT Zone, Borough, trip_count, avg_fare_per_mile, avg_fare_per_min, avg_speed_mph, efficiency_rank FROM ranked"""
+
+SORT_GROUP_KEYS_SQL = f"""{TRUSTED_CTES},
+{_ranked("eligible", "Zone, Borough")}
+SELECT Zone, Borough, {KPI_SELECT}, CAST(row_number() OVER (ORDER BY Zone, Borough) AS INTEGER) AS position
+FROM ranked"""
+
+CAST_TIMESTAMP_STRICT_SQL = """SELECT trip_id, pickup_datetime, dropoff_datetime FROM taxi_trips"""
+
+CAST_INT_KEY_SQL = """SELECT trip_id, CAST(pickup_location_id AS INTEGER) AS pickup_location_id,
+       CAST(dropoff_location_id AS INTEGER) AS dropoff_location_id
+FROM taxi_trips"""
+
+PICKUP_HOUR_SQL = f"""WITH {RAW_CTE}
+SELECT trip_id, pickup_datetime, CAST(hour(pickup_datetime) AS INTEGER) AS hour FROM raw"""
+
+PICKUP_DAY_NAME_SQL = f"""WITH {RAW_CTE}
+SELECT trip_id, pickup_datetime, dayname(pickup_datetime) AS day_of_week FROM raw"""
+
+TRIP_DURATION_SQL = f"""WITH {RAW_CTE}
+SELECT trip_id, pickup_datetime, dropoff_datetime,
+       (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 60000000.0 AS trip_duration
+FROM raw"""
+
+TIME_BAND_SQL = f"""WITH {RAW_CTE}
+SELECT trip_id, pickup_datetime, CAST(hour(pickup_datetime) AS INTEGER) AS hour, {TIME_BAND_CASE} AS time_band
+FROM raw"""
+
+FARE_PER_MILE_SQL = f"""{TRUSTED_CTES}
+SELECT trip_id, pickup_datetime, Zone, Borough, fare_per_mile FROM eligible"""
+
+FARE_PER_MIN_SQL = f"""{TRUSTED_CTES}
+SELECT trip_id, pickup_datetime, Zone, Borough, fare_per_min FROM eligible"""
+
+SPEED_MPH_SQL = f"""{TRUSTED_CTES}
+SELECT trip_id, pickup_datetime, Zone, Borough, speed_mph FROM eligible"""
+
+PERCENT_REMOVED_SQL = f"""SELECT discarded_pct AS rows_removed_pct, revenue_impact_pct AS revenue_removed_pct
+FROM ({QUALITY_IMPACT_SQL})"""
+
+FORMAT_REPORT_VALUES_SQL = f"""SELECT discarded_pct_text,
+       printf('%.2f%%', revenue_impact_pct) AS revenue_impact_pct_text,
+       '$' || format('{{:,.2f}}', gross_revenue) AS gross_revenue_text,
+       '$' || format('{{:,.2f}}', net_revenue) AS net_revenue_text
+FROM ({QUALITY_IMPACT_SQL})"""
+
+SCAN_PARQUET_SQL = """SELECT * FROM trip_files"""
+
+RENAME_ALIASES_SQL = """SELECT VendorID, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID AS pickup_location_id,
+       DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, airport_fee
+FROM trip_files"""
+
 REFERENCE_SQL: dict[str, str] = {
     "trusted_trips": TRUSTED_TRIPS_SQL,
     "refined_trips": REFINED_TRIPS_SQL,
@@ -643,4 +759,39 @@ REFERENCE_SQL: dict[str, str] = {
     "zone_lookup_issues": ZONE_LOOKUP_ISSUES_SQL,
     "reject_reasons_by_zone": REJECT_REASONS_BY_ZONE_SQL,
     "cleaning_stage_counts": CLEANING_STAGE_COUNTS_SQL,
+    "scan_trips_year": RAW_SQL,
+    "filter_year": RAW_SQL,
+    "filter_time_order": FILTER_TIME_ORDER_SQL,
+    "filter_positive": FILTER_POSITIVE_SQL,
+    "filter_iqr": FILTER_IQR_SQL,
+    "filter_iqr_chain": FILTER_IQR_CHAIN_SQL,
+    "drop_missing": DROP_MISSING_SQL,
+    "fill_defaults": FILL_DEFAULTS_SQL,
+    "filter_caps": FILTER_CAPS_SQL,
+    "filter_kpi_eligible": FILTER_KPI_ELIGIBLE_SQL,
+    "filter_basic_validity": BASIC_VALID_TRIPS_SQL,
+    "select_columns": SELECT_COLUMNS_SQL,
+    "join_zone_lookup": JOIN_ZONE_LOOKUP_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "revenue_total": REVENUE_TOTAL_SQL,
+    "zone_kpis": ZONE_KPIS_SQL,
+    "revenue_gross_vs_net": GROSS_VS_NET_REVENUE_SQL,
+    "rank_profitability": RANK_PROFITABILITY_SQL,
+    "rank_efficiency": RANK_EFFICIENCY_SQL,
+    "sort_group_keys": SORT_GROUP_KEYS_SQL,
+    "cast_timestamp_strict": CAST_TIMESTAMP_STRICT_SQL,
+    "cast_int_key": CAST_INT_KEY_SQL,
+    "pickup_hour": PICKUP_HOUR_SQL,
+    "pickup_day_name": PICKUP_DAY_NAME_SQL,
+    "trip_duration": TRIP_DURATION_SQL,
+    "time_band": TIME_BAND_SQL,
+    "fare_per_mile": FARE_PER_MILE_SQL,
+    "fare_per_min": FARE_PER_MIN_SQL,
+    "speed_mph": SPEED_MPH_SQL,
+    "percent_removed": PERCENT_REMOVED_SQL,
+    "format_report_values": FORMAT_REPORT_VALUES_SQL,
+    "scan_parquet": SCAN_PARQUET_SQL,
+    "rename_aliases": RENAME_ALIASES_SQL,
+    "trusted_layer": TRUSTED_TRIPS_SQL,
+    "refined_layer": REFINED_TRIPS_SQL,
 }

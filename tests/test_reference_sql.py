@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from cabmetrics.plans import cleaning_jobs, kpi_jobs, model_jobs, report_jobs, source_jobs
+from cabmetrics.plans import cleaning_jobs, kpi_jobs, model_jobs, report_jobs, source_jobs, step_jobs
 from cabmetrics.plans.reference_sql import REFERENCE_SQL
 from cabmetrics.streaming import trip_stream
 from compare import duck_connection, frames_equal
 
+MODULES = (cleaning_jobs, kpi_jobs, model_jobs, report_jobs, source_jobs, step_jobs, trip_stream)
+# Step jobs whose plain name is taken by the column function they apply.
+RENAMED = {"pickup_hour": step_jobs.pickup_hour_step, "percent_removed": step_jobs.percent_removed_step}
 JOBS = {
     name: getattr(module, name)
-    for module in (cleaning_jobs, kpi_jobs, model_jobs, report_jobs, source_jobs, trip_stream)
+    for module in MODULES
     for name in REFERENCE_SQL
     if getattr(getattr(module, name, None), "__module__", None) == module.__name__
 }
+JOBS.update(RENAMED)
 
 # The odd tables (nulls, repeated rows, repeated keys) exercise the core rules.
 ODD_CASES = [
