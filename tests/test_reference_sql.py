@@ -38,17 +38,27 @@ def test_every_reference_has_a_job():
     assert set(REFERENCE_SQL) == set(JOBS)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sf001(spark, data_root, name):
-    tables = f"{data_root}/sf0.01"
+STEPS = sorted(n for n in REFERENCE_SQL if JOBS[n].__module__ == step_jobs.__name__)
+MAIN = sorted(n for n in REFERENCE_SQL if n not in STEPS)
+
+
+def check(spark, tables: str, name: str) -> None:
     expected = duck_connection(tables).sql(REFERENCE_SQL[name]).df()
     diff = frames_equal(JOBS[name](spark, tables), expected)
     assert diff is None, diff
 
 
+@pytest.mark.parametrize("name", MAIN)
+def test_matches_reference_sf001(spark, data_root, name):
+    check(spark, f"{data_root}/sf0.01", name)
+
+
+# Single steps are plain filters and projections: the smallest tables suffice.
+@pytest.mark.parametrize("name", STEPS)
+def test_step_matches_reference_sf0001(spark, data_root, name):
+    check(spark, f"{data_root}/sf0.001", name)
+
+
 @pytest.mark.parametrize("name", ODD_CASES)
 def test_matches_reference_odd_tables(spark, data_root, name):
-    tables = f"{data_root}/odd"
-    expected = duck_connection(tables).sql(REFERENCE_SQL[name]).df()
-    diff = frames_equal(JOBS[name](spark, tables), expected)
-    assert diff is None, diff
+    check(spark, f"{data_root}/odd", name)
