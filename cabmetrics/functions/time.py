@@ -31,6 +31,21 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python ``datetime``, whatever the session zone.
+
+    A plain ``F.lit(datetime)`` becomes a zoned timestamp through the Python
+    process's zone; going through text keeps the wall-clock value exactly.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The zone-less timestamp truncated to its hour (no zone conversion)."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def time_band(hour: Column | str, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Label an hour with its band; hours outside every band get the fallback."""
     h = _col(hour)

@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import nan_to_null
+from cabmetrics.functions.time import ntz_literal
 
 PICKUP = "pickup_datetime"
 DROPOFF = "dropoff_datetime"
@@ -26,9 +27,7 @@ PASSENGERS = "passenger_count"
 def in_year(ts: str = PICKUP, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Pickup inside the rules' year, written as a range so Parquet can skip row groups."""
     c = F.col(ts)
-    return (c >= F.lit(rules.year_start).cast("timestamp_ntz")) & (
-        c < F.lit(rules.year_end).cast("timestamp_ntz")
-    )
+    return (c >= ntz_literal(rules.year_start)) & (c < ntz_literal(rules.year_end))
 
 
 def filter_year(df: DataFrame, ts: str = PICKUP, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.formatting import iso_timestamp_text
 from cabmetrics.functions.ratios import percent_removed
+from cabmetrics.functions.time import ntz_literal
 from cabmetrics.operators.kpis import demand_summary, efficiency_kpis, kpi_eligible, overall_kpis
 from cabmetrics.operators.quality import gross_vs_net, impact_columns, money_sum, side_by_side
 from cabmetrics.operators.ranking import top_k
@@ -110,7 +111,7 @@ def build_report(
     run_at: datetime | None = None,
 ) -> DataFrame:
     """One nested report row: records from the impact, KPIs from the zone means."""
-    stamp = F.lit(run_at).cast("timestamp_ntz") if run_at else F.localtimestamp()
+    stamp = ntz_literal(run_at) if run_at else F.localtimestamp()
     kpis = overall_kpis(zone_kpis)
     return side_by_side(impact, kpis).select(
         iso_timestamp_text(stamp).alias("run_at"),

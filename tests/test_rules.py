@@ -277,3 +277,29 @@ def test_fence_chain_on_the_hand_computed_pairs(spark):
     d, f = fit_fence_chain(df, ("trip_distance", "fare_amount"))
     assert d.n == 7 and f.n == 6
     assert (d.q1, d.q3) == (2.0, 4.5)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    from cabmetrics.plans import model_jobs
+    from cabmetrics.plans.context import TripContext
+
+    tables = f"{data_root}/sf0.001"
+
+    def snapshot():
+        ctx = TripContext(spark, tables)
+        forecast = model_jobs.demand_forecast_by_zone_hour(spark, tables)
+        return (
+            ctx.raw.count(),
+            sorted(tuple(r) for r in ctx.refined.select("trip_id", "hour", "day_of_week", "trip_duration").collect()),
+            forecast.agg(F.min("forecast_hour"), F.max("forecast_hour"), F.sum("forecast_trips")).first(),
+        )
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = snapshot()
+        for zone in ("America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert snapshot() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
