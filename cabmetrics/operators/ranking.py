@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmetrics.functions.time import hour_start
+
 
 def average_rank(
     value: str,
@@ -49,3 +51,24 @@ def top_k(
         return head.withColumn(position, F.row_number().over(w))
     w = Window.partitionBy(*partition_by).orderBy(*order)
     return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
+
+
+def first_by_time(df: DataFrame, n: int, ts: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows ordered by ``ts`` then ``tiebreak`` (rows with a NULL time excluded).
+
+    A plain ``orderBy().limit(n)`` merges n rows from every input split in
+    one task, which grows with the number of splits.  Here one scan of the
+    time column counts rows per hour (one row per hour of the span comes
+    back); the hour in which the running count reaches n bounds the answer,
+    so the exact top-n then runs only over rows before the end of that hour,
+    and Parquet skips the row groups after it.
+    """
+    c = F.col(ts)
+    per_hour = df.where(c.isNotNull()).groupBy(hour_start(c).alias("h")).agg(F.count(F.lit(1)).alias("k"))
+    running = F.sum("k").over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cut = per_hour.withColumn("running", running).where(F.col("running") >= n).agg(F.min("h")).first()[0]
+    rows = df.where(c.isNotNull())
+    if cut is not None:
+        end = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
+        rows = rows.where(c < end)
+    return rows.orderBy(c, *[F.col(t) for t in tiebreak]).limit(n)

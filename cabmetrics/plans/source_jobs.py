@@ -21,6 +21,7 @@ from cabmetrics.functions.parsing import ascii_int_id, blank_to_null, text_numbe
 from cabmetrics.functions.ratios import percent_of
 from cabmetrics.operators import validity as V
 from cabmetrics.operators.kpis import efficiency_kpis, kpi_eligible
+from cabmetrics.operators.ranking import first_by_time
 from cabmetrics.operators.quality import quality_impact
 from cabmetrics.operators.zones import validate_lookup_ids
 from cabmetrics.plans import layers as L
@@ -134,11 +135,8 @@ def parse_errors(feed: DataFrame) -> DataFrame:
             for src, (_, parse) in TEXT_FIELDS.items()
         ]
     )
-    return (
-        feed.select("record_id", F.explode(cells).alias("c"))
-        .where("c.failed")
-        .select("record_id", "c.field", "c.raw_value")
-    )
+    failing = F.filter(cells, lambda c: c["failed"])
+    return feed.select("record_id", F.explode(failing).alias("c")).select("record_id", "c.field", "c.raw_value")
 
 
 def text_feed_parse_errors(
@@ -298,9 +296,9 @@ def raw_year_trips(
 def capped_year_extract(
     spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, n: int = 10_000
 ) -> DataFrame:
-    """The first ``n`` raw trips of the year by pickup time, then trip id (a distributed top-n)."""
+    """The first ``n`` raw trips of the year by pickup time, then trip id."""
     trips = read_taxi_trips(spark, table_path(tables_dir, "taxi_trips"))
-    return L.raw_year(trips, rules).orderBy("pickup_datetime", "trip_id").limit(n)
+    return first_by_time(L.raw_year(trips, rules), n, "pickup_datetime", ["trip_id"])
 
 
 LEDGER_SCHEMA = schema(

@@ -20,7 +20,7 @@ from cabmetrics.functions.ratios import percent_removed
 from cabmetrics.functions.time import duration_minutes, pickup_hour, time_band as band_of, weekday_name
 from cabmetrics.operators import validity as V
 from cabmetrics.operators.kpis import efficiency_kpis, with_ratios
-from cabmetrics.operators.ranking import average_rank
+from cabmetrics.operators.ranking import average_rank, first_by_time
 from cabmetrics.operators.zones import attach_zones
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.context import TripContext
@@ -34,7 +34,7 @@ from cabmetrics.sources.schemas import TRIP_COLUMN_ALIASES
 def scan_trips_year(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, limit: int | None = None) -> DataFrame:
     """One year's trips, all columns; an optional cap takes the first rows by pickup time, then id."""
     raw = TripContext(spark, tables_dir, rules).raw
-    return raw.orderBy("pickup_datetime", "trip_id").limit(limit) if limit else raw
+    return first_by_time(raw, limit, "pickup_datetime", ["trip_id"]) if limit else raw
 
 
 def scan_parquet(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

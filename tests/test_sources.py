@@ -108,3 +108,19 @@ def test_unified_sources_keep_every_row(spark, data_root):
     for name in ("taxi_trips", "trip_files", "trip_text_feed"):
         assert counts[name] == spark.read.parquet(f"{tables}/{name}.parquet").count()
     assert u.where(F.col("source") == "trip_files").where(F.isnan("fare_amount")).count() == 0
+
+
+def test_first_by_time_equals_a_full_sort(spark):
+    from datetime import datetime, timedelta
+
+    from cabmetrics.operators.ranking import first_by_time
+
+    base = datetime(2022, 1, 1)
+    # Made-up rows: bursts inside one hour, ties on time, and missing times.
+    rows = [(i, base + timedelta(minutes=(i * 7) % 300)) for i in range(400)]
+    rows += [(1000 + i, base + timedelta(minutes=5)) for i in range(30)] + [(2000, None)]
+    df = spark.createDataFrame(rows, "trip_id bigint, pickup_datetime timestamp_ntz")
+    expected = sorted((r[1], r[0]) for r in rows if r[1] is not None)
+    for n in (1, 25, 31, 100, 430, 1000):
+        got = [(r["pickup_datetime"], r["trip_id"]) for r in first_by_time(df, n, "pickup_datetime", ["trip_id"]).collect()]
+        assert sorted(got) == expected[:n]
