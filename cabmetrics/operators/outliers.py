@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
@@ -127,16 +127,29 @@ def filter_iqr(
     return df.where(fences.keeps()), fences
 
 
-def _fences_from_histogram(hist: DataFrame, column: str, rules: CleaningRules) -> Fences:
-    """Exact fences of ``column`` from a histogram with a count column ``__w``."""
+def fences_from_histogram(
+    hist: DataFrame,
+    column: str,
+    rules: CleaningRules,
+    where: Column | None = None,
+    extra: tuple[Column, ...] = (),
+) -> tuple[Fences, Row]:
+    """Exact fences of ``column`` from a histogram with a count column ``__w``.
+
+    ``where`` restricts the rows the fences are fitted on, and ``extra``
+    aggregates are computed in the same pass (returned in the row).
+    """
     # percentile with a weight accepts a value on several histogram rows.
-    present = hist.where(F.col(column).isNotNull())
-    q = present.agg(
-        F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("n"),
-        F.percentile(column, F.array(F.lit(0.25), F.lit(0.75)), F.col("__w")).alias("q"),
-    ).select("n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
+    cond = F.col(column).isNotNull() if where is None else (where & F.col(column).isNotNull())
+    weight = F.when(cond, F.col("__w"))
+    q = hist.agg(
+        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("n"),
+        F.percentile(F.when(cond, F.col(column)), F.array(F.lit(0.25), F.lit(0.75)), F.coalesce(weight, F.lit(1))).alias("q"),
+        *extra,
+    ).select("*", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
     row = with_fences(q, rules.iqr_factor).first()
-    return Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"])
+    fences = Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"])
+    return fences, row
 
 
 def fences_from_histogram_chain(
@@ -152,7 +165,7 @@ def fences_from_histogram_chain(
     fitted: list[Fences] = []
     remaining = hist
     for column in columns:
-        fences = _fences_from_histogram(remaining, column, rules)
+        fences, _ = fences_from_histogram(remaining, column, rules)
         fitted.append(fences)
         remaining = remaining.where(fences.keeps(F.col(column)))
     return fitted

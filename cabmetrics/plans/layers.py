@@ -22,7 +22,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.functions.time import duration_minutes, pickup_hour, time_band, weekday_name
 from cabmetrics.operators import validity as V
-from cabmetrics.operators.outliers import Fences, fences_from_histogram_chain, fit_fences
+from cabmetrics.operators.outliers import Fences, fences_from_histogram, fit_fences
 from cabmetrics.operators.zones import ZONE_COLUMNS, attach_zones
 
 
@@ -129,12 +129,17 @@ def _fit_exact(typed: DataFrame, rules: CleaningRules) -> tuple[Fences, Fences,
         .persist()
     )
     try:
-        # At most three rows: one per stage.
-        per_stage = {r[0]: int(r[1]) for r in hist.groupBy("__stage").agg(F.sum("__w")).collect()}
-        distance, fare = fences_from_histogram_chain(hist.where(F.col("__stage") == 0), MEASURES, rules)
+        valid = F.col("__stage") == 0
+        rejects = tuple(
+            F.coalesce(F.sum(F.when(F.col("__stage") == code, F.col("__w"))), F.lit(0)).alias(name)
+            for code, name in ((1, "time_order"), (2, "positive"))
+        )
+        # The distance fences and the reject counts come from one pass over the histogram.
+        distance, row = fences_from_histogram(hist, V.DISTANCE, rules, where=valid, extra=rejects)
+        fare, _ = fences_from_histogram(hist.where(valid & distance.keeps()), V.FARE, rules)
     finally:
         hist.unpersist()
-    return distance, fare, {"time_order": per_stage.get(1, 0), "positive": per_stage.get(2, 0)}
+    return distance, fare, {"time_order": int(row["time_order"]), "positive": int(row["positive"])}
 
 
 def _rule_rejects(typed: DataFrame) -> dict[str, int]:
