@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # A plain decimal number: optional sign, ASCII digits with an optional decimal
 # point, optional exponent.  NaN, thousands separators, units and non-ASCII
@@ -35,10 +34,6 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_floating(data_type: DataType) -> bool:
-    return isinstance(data_type, (DoubleType, FloatType))
-
-
 def blank_to_null(c: Column | str) -> Column:
     """Text trimmed of spaces; empty or blank text becomes NULL."""
     t = F.trim(_col(c))
@@ -91,8 +86,3 @@ def text_number(c: Column | str) -> Column:
 def text_zone_id(c: Column | str) -> Column:
     """Hand-keyed zone id text as an int, NULL when it does not parse."""
     return ascii_int_id(blank_to_null(c))
-
-
-def text_fails(c: Column | str, parsed: Column) -> Column:
-    """True where a value is present (non-blank) but did not parse."""
-    return blank_to_null(c).isNotNull() & parsed.isNull()

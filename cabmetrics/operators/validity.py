@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import nan_to_null
@@ -116,7 +116,3 @@ def floats_nan_to_null(df: DataFrame) -> DataFrame:
             if isinstance(f.dataType, (DoubleType, FloatType))
         }
     )
-
-
-def is_decimal(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, DecimalType)

@@ -167,9 +167,5 @@ def trusted_columns(raw: DataFrame) -> list[str]:
     return list(raw.columns) + [c for c in ZONE_COLUMNS if c not in raw.columns]
 
 
-def refined_columns(raw: DataFrame) -> list[str]:
-    return trusted_columns(raw) + ["hour", "day_of_week", "trip_duration", "time_band"]
-
-
 def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in columns])
