@@ -37,6 +37,12 @@ def validate_lookup_ids(zones: DataFrame) -> None:
         raise LookupError_(f"{row['present'] - row['distinct']} LocationID values are repeated")
 
 
+def checked_lookup(zones: DataFrame) -> DataFrame:
+    """The lookup, after failing if an id is missing or repeated (a repeat would multiply trips)."""
+    validate_lookup_ids(zones)
+    return zones
+
+
 def attach_zones(
     trips: DataFrame,
     zones: DataFrame,

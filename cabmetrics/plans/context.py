@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.operators.kpis import efficiency_kpis, kpi_eligible
+from cabmetrics.operators.zones import checked_lookup
 from cabmetrics.plans import layers as L
 from cabmetrics.sources.readers import read_taxi_trips, read_zone_lookup, table_path
 
@@ -43,7 +44,7 @@ class TripContext:
 
     @cached_property
     def zones(self) -> DataFrame:
-        return read_zone_lookup(self.spark, table_path(self.tables_dir, self.zones_table))
+        return checked_lookup(read_zone_lookup(self.spark, table_path(self.tables_dir, self.zones_table)))
 
     @cached_property
     def raw(self) -> DataFrame:

@@ -23,7 +23,7 @@ from cabmetrics.operators import validity as V
 from cabmetrics.operators.kpis import efficiency_kpis, kpi_eligible
 from cabmetrics.operators.ranking import first_by_time
 from cabmetrics.operators.quality import quality_impact
-from cabmetrics.operators.zones import validate_lookup_ids
+from cabmetrics.operators.zones import checked_lookup, validate_lookup_ids
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.kpi_jobs import ZONE_KPI_COLUMNS
 from cabmetrics.plans.output import persist_table
@@ -66,7 +66,7 @@ def file_layout_raw(spark: SparkSession, tables_dir: str, rules: CleaningRules =
 
 def _file_layout_cleaning(spark: SparkSession, tables_dir: str, rules: CleaningRules):
     raw = file_layout_raw(spark, tables_dir, rules)
-    zones = read_zone_lookup(spark, table_path(tables_dir, "zones"))
+    zones = checked_lookup(read_zone_lookup(spark, table_path(tables_dir, "zones")))
     cleaning = L.clean_trips(raw, zones, zone_key=F.col("pickup_location_id"), rules=rules)
     return raw, L.select_columns(cleaning.trusted, L.trusted_columns(raw))
 
@@ -160,7 +160,7 @@ def text_feed_trusted_trips(
     """The trusted layer of the typed text export; writes the table."""
     feed = read_text_feed(spark, table_path(tables_dir, "trip_text_feed"))
     typed = type_text_feed(feed)
-    zones = read_zone_lookup(spark, table_path(tables_dir, "zones"))
+    zones = checked_lookup(read_zone_lookup(spark, table_path(tables_dir, "zones")))
     raw = L.raw_year(typed, rules)
     cleaning = L.clean_trips(raw, zones, zone_key=F.col("pickup_location_id"), rules=rules)
     trusted = L.select_columns(cleaning.trusted, L.trusted_columns(typed))

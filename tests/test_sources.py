@@ -124,3 +124,16 @@ def test_first_by_time_equals_a_full_sort(spark):
     for n in (1, 25, 31, 100, 430, 1000):
         got = [(r["pickup_datetime"], r["trip_id"]) for r in first_by_time(df, n, "pickup_datetime", ["trip_id"]).collect()]
         assert sorted(got) == expected[:n]
+
+
+def test_jobs_refuse_a_lookup_with_repeated_ids(spark, data_root, scratch):
+    import shutil
+
+    from cabmetrics.plans.context import TripContext
+
+    tables = f"{scratch}/tables"
+    shutil.copytree(f"{data_root}/sf0.001", tables, ignore=shutil.ignore_patterns("zones.parquet"))
+    zones = spark.read.parquet(f"{data_root}/sf0.001/zones.parquet")
+    zones.unionByName(zones.limit(1)).coalesce(1).write.parquet(f"{tables}/zones.parquet")
+    with pytest.raises(LookupError_):
+        TripContext(spark, tables).zones
