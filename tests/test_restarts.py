@@ -71,16 +71,22 @@ def write_batch(spark, rows, folder, name):
 def test_stream_dedup_survives_a_restart(spark, scratch):
     os.makedirs(f"{scratch}/in")
     rows = sample_rows()
-    write_batch(spark, rows[:10], scratch, "a")
+    hot = [rows[1]] * 40  # one record repeated many times
+    write_batch(spark, rows[:10] + hot, scratch, "a")
     out = f"{scratch}/job"
-    stream = S.read_trip_stream(spark, f"{scratch}/in")
-    S.run_to_files(stream.dropDuplicates(), out)
-    # New files arrive, including repeats of rows already emitted.
-    write_batch(spark, rows[5:] + rows[:3], scratch, "b")
-    S.run_to_files(S.read_trip_stream(spark, f"{scratch}/in").dropDuplicates(), out)
-    got = spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(f"{out}/output")
+    columns = TAXI_TRIPS_SCHEMA.fieldNames()
+    counts = S.record_counts(S.read_trip_stream(spark, f"{scratch}/in"))
+    S.run_changelog(counts, out)
+    # New files arrive, including repeats of records already reported.
+    write_batch(spark, rows[5:] + rows[:3] + hot, scratch, "b")
+    counts = S.record_counts(S.read_trip_stream(spark, f"{scratch}/in"))
+    changes = S.run_changelog(counts, out)
+    got = S.first_seen(spark, changes, counts, columns)
     assert got.count() == len(set(rows))
-    assert got.distinct().count() == got.count()
+    assert got.select(*columns).distinct().count() == got.count()
+    first = {tuple(r[c] for c in columns): r["first_batch"] for r in got.collect()}
+    assert all(first[r] == 0 for r in rows[:10])
+    assert all(first[r] == 1 for r in set(rows[10:]) - set(rows[:10]))
 
 
 def test_stream_counters_update_across_batches(spark, scratch):
