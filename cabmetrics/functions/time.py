@@ -46,6 +46,14 @@ def hour_start(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
 
 
+def second_start(ts: Column | str) -> Column:
+    """The zone-less timestamp with its fraction of a second dropped."""
+    c = _col(ts)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c)
+    )
+
+
 def time_band(hour: Column | str, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Label an hour with its band; hours outside every band get the fallback."""
     h = _col(hour)

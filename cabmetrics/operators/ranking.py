@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabmetrics.functions.time import hour_start
+from cabmetrics.functions.time import hour_start, second_start
 
 
 def average_rank(
@@ -57,18 +57,32 @@ def first_by_time(df: DataFrame, n: int, ts: str, tiebreak: Sequence[str] = ())
     """The first ``n`` rows ordered by ``ts`` then ``tiebreak`` (rows with a NULL time excluded).
 
     A plain ``orderBy().limit(n)`` merges n rows from every input split in
-    one task, which grows with the number of splits.  Here one scan of the
-    time column counts rows per hour (one row per hour of the span comes
-    back); the hour in which the running count reaches n bounds the answer,
-    so the exact top-n then runs only over rows before the end of that hour,
-    and Parquet skips the row groups after it.
+    one task, which grows with the number of splits.  Here small count
+    histograms of the time column locate a cutoff: first per hour, then per
+    second inside the hour where the running count reaches n.  The exact
+    top-n then runs only over rows before the end of that second, and
+    Parquet skips the row groups after it.  Each histogram brings back one
+    row, and reads only the time column.
     """
     c = F.col(ts)
-    per_hour = df.where(c.isNotNull()).groupBy(hour_start(c).alias("h")).agg(F.count(F.lit(1)).alias("k"))
-    running = F.sum("k").over(Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cut = per_hour.withColumn("running", running).where(F.col("running") >= n).agg(F.min("h")).first()[0]
     rows = df.where(c.isNotNull())
+    scope, before, cut = rows, 0, None
+    for bucket, width in ((hour_start(c), "INTERVAL 1 HOUR"), (second_start(c), "INTERVAL 1 SECOND")):
+        counts = scope.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("k"))
+        running = F.sum("k").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        hit = (
+            counts.withColumn("running", running + F.lit(before))
+            .where(F.col("running") >= n)
+            .orderBy("b")
+            .select("b", "running", "k")
+            .first()
+        )
+        if hit is None:
+            break
+        start = F.lit(hit["b"].isoformat(sep=" ")).cast("timestamp_ntz")
+        cut = start + F.expr(width)
+        before = hit["running"] - hit["k"]
+        scope = rows.where((c >= start) & (c < cut))
     if cut is not None:
-        end = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
-        rows = rows.where(c < end)
+        rows = rows.where(c < cut)
     return rows.orderBy(c, *[F.col(t) for t in tiebreak]).limit(n)

@@ -119,9 +119,10 @@ def test_first_by_time_equals_a_full_sort(spark):
     # Made-up rows: bursts inside one hour, ties on time, and missing times.
     rows = [(i, base + timedelta(minutes=(i * 7) % 300)) for i in range(400)]
     rows += [(1000 + i, base + timedelta(minutes=5)) for i in range(30)] + [(2000, None)]
+    rows += [(3000 + i, base + timedelta(minutes=5, microseconds=500_000)) for i in range(5)]
     df = spark.createDataFrame(rows, "trip_id bigint, pickup_datetime timestamp_ntz")
     expected = sorted((r[1], r[0]) for r in rows if r[1] is not None)
-    for n in (1, 25, 31, 100, 430, 1000):
+    for n in (1, 25, 31, 36, 40, 100, 435, 1000):
         got = [(r["pickup_datetime"], r["trip_id"]) for r in first_by_time(df, n, "pickup_datetime", ["trip_id"]).collect()]
         assert sorted(got) == expected[:n]
 
