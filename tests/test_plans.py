@@ -48,3 +48,28 @@ def test_zones_over_the_bound_are_not_broadcast(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in text
+
+
+def trip_scans(text: str) -> int:
+    return sum(1 for line in text.splitlines() if line.startswith("Location") and "taxi_trips" in line)
+
+
+def test_trusted_layer_is_one_stage_after_the_fences(spark, data_root):
+    text = plan_text(TripContext(spark, f"{data_root}/sf0.001").trusted)
+    tree = text.split("\n\n")[0]
+    assert "Exchange" not in tree.replace("BroadcastExchange", "")
+    assert trip_scans(text) == 1
+
+
+def test_quality_impact_scans_the_trips_once(spark, data_root):
+    from cabmetrics.plans.report_jobs import monthly_quality_impact, quality_impact
+
+    tables = f"{data_root}/sf0.001"
+    assert trip_scans(plan_text(quality_impact(spark, tables))) == 1
+    assert trip_scans(plan_text(monthly_quality_impact(spark, tables))) == 1
+
+
+def test_stage_counts_scan_the_trips_once(spark, data_root):
+    from cabmetrics.plans.cleaning_jobs import cleaning_stage_counts
+
+    assert trip_scans(plan_text(cleaning_stage_counts(spark, f"{data_root}/sf0.001"))) == 1
