@@ -155,3 +155,26 @@ def test_late_rows_update_their_hour_window(spark, scratch):
         expected[key] = expected.get(key, 0) + 1
     assert got == expected
     assert S.changelog(spark, changes, agg).select("batch").distinct().count() == 2
+
+
+def test_run_report_json_keeps_null_fields(spark, data_root, scratch):
+    import glob
+    import json
+    import shutil
+
+    from cabmetrics.plans.report_jobs import run_pipeline
+
+    tables = f"{scratch}/tables"
+    os.makedirs(tables)
+    shutil.copyfile(f"{data_root}/sf0.001/zones.parquet", f"{tables}/zones.parquet")
+    # Made-up trips whose fares are all missing: gross revenue is 0, so the revenue share is null.
+    rows = [trip(i, 1, fare=None) for i in range(5)]
+    trips_frame(spark, rows).write.parquet(f"{tables}/taxi_trips.parquet")
+    run = run_pipeline(spark, tables, output_dir=f"{scratch}/run")
+    text = "".join(open(f).read() for f in glob.glob(f"{scratch}/run/run_report/*.json"))
+    record = json.loads(text)
+    assert record["records"]["revenue_impact_pct"] is None
+    assert "revenue_impact_pct" in record["records"] and "avg_fare_per_mile" in record["kpis"]
+    assert record["records"]["raw_rows"] == 5 and record["records"]["discarded_rows"] == 5
+    assert set(record["timings"]) == {"extract_seconds", "transform_seconds", "load_seconds", "total_seconds"}
+    assert run.report.first()["records"]["gross_revenue"] == 0.0
