@@ -75,8 +75,14 @@ def refined_trips(
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, job: str, output_dir: str | None) -> DataFrame:
-    stored = persist_table(spark, rejected, job, "quarantine", output_dir)
-    log.info("%s: %d rejected rows", job, stored.count())
+    """Write the rejected rows to a quarantine table and report their count beside it."""
+    folder = run_folder(spark, job, output_dir)
+    stored = persist_table(spark, rejected, job, "quarantine", folder)
+    count = stored.count()
+    log.info("%s: %d rejected rows", job, count)
+    spark.createDataFrame([(job, count)], "rule string, rejected_rows bigint").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{folder}/reject_count")
     return stored
 
 

@@ -138,3 +138,11 @@ def test_jobs_refuse_a_lookup_with_repeated_ids(spark, data_root, scratch):
     zones.unionByName(zones.limit(1)).coalesce(1).write.parquet(f"{tables}/zones.parquet")
     with pytest.raises(LookupError_):
         TripContext(spark, tables).zones
+
+
+def test_reject_jobs_write_the_quarantine_and_its_count(spark, data_root, scratch):
+    from cabmetrics.plans.cleaning_jobs import rejects_time_order
+
+    rows = rejects_time_order(spark, f"{data_root}/sf0.001", output_dir=scratch)
+    count = spark.read.parquet(f"{scratch}/reject_count").first()["rejected_rows"]
+    assert count == rows.count() == spark.read.parquet(f"{scratch}/quarantine").count()
