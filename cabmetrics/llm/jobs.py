@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import mixing, packing, quality, simhash
+from cabmetrics.llm import chat, html_text, mixing, packing, pii, quality, simhash, toxicity, warc
 from cabmetrics.llm.words import word_count
 from cabmetrics.plans.output import persist_table
 
@@ -30,6 +30,19 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+def surrogate_key() -> str:
+    """The secret that surrogates depend on, from ``SURROGATE_KEY``; runs that share it agree."""
+    return os.environ.get("SURROGATE_KEY", "default")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by surrogates."""
+    replaced = pii.replace_entities(read(spark, tables_dir, "documents").select("doc_id", "text"), surrogate_key())
+    return replaced.select(
+        "doc_id", "text", F.size("entities").cast("long").alias("n_replaced"), F.array_distinct("entities.kind").alias("kinds")
+    )
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality verdict of every document, with the measures behind it."""
     judged = quality.judge(read(spark, tables_dir, "documents"))
@@ -63,3 +76,53 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, documents.select("doc_id", word_count(F.col("text")).alias("size"), *mixing.queue_key()), "mixing", "queue"
     )
     return mixing.apply_mix(queue, mixing.plan_mix(queue)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """True for the fifth of the documents whose labels are never learned from."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The toxicity model of a corpus, fitted on the labels that are not held out."""
+    return toxicity.fit(documents, labels.filter(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was held out."""
+    documents = read(spark, tables_dir, "documents")
+    model = toxicity_model(documents, read(spark, tables_dir, "labels"))
+    scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and return digests of the turns and of the text under the loss mask."""
+    back = chat.read_back(chat.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+#: Capture date written into archives of pages that carry none.
+CAPTURED = "2024-01-01T00:00:00Z"
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as found in the WARC archives written from the pages."""
+    archives = warc.write_archives(read(spark, tables_dir, "pages"), CAPTURED)
+    return warc.read_archives(archives, ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )

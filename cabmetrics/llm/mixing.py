@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabmetrics.plans.output import persist_table
+
 SLOT_DOCUMENTS = 256
 MAX_SLOTS_LOG2 = 20
 
@@ -172,3 +174,14 @@ def apply_mix(queue: DataFrame, mix: Mix) -> DataFrame:
         .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
+
+
+def mix(documents: DataFrame, size: Column, **settings) -> DataFrame:
+    """The rows of ``documents`` that the mix takes, each as often as it is taken.
+
+    ``size`` counts the words of a row; ``settings`` go to ``plan_mix``.
+    """
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", size.alias("size"), *queue_key())
+    queue = persist_table(documents.sparkSession, rows.drop("row"), "mixing", "queue")
+    taken = apply_mix(rows.filter("size > 0"), plan_mix(queue, **settings)).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
