@@ -40,11 +40,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("tables_dir", help="folder holding taxi_trips.parquet, zones.parquet, ...")
     parser.add_argument("--output", help="new folder to write the result to, as Parquet")
+    parser.add_argument("--workdir", help="folder for the tables the job keeps; give it again to resume a stopped load or stream")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cabmetrics-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    kept = {"output_dir": args.workdir} if args.workdir else {}
+    result = jobs[args.job](spark, args.tables_dir, **kept)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:

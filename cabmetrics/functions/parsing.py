@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, ASCII digits with an optional decimal
 # point, optional exponent.  NaN, thousands separators, units and non-ASCII
 # digits do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A zone id: ASCII digits only (leading zeros allowed).
-ZONE_ID_PATTERN = r"^[0-9]+$"
+ZONE_ID_PATTERN = r"^[0-9]+\z"
 # ISO-like date-time with a space or 'T' between date and time and an
 # optional 1-6 digit fraction.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # US month/day/year with hours and minutes.
-US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

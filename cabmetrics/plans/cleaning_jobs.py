@@ -116,15 +116,14 @@ def basic_valid_trips(spark: SparkSession, tables_dir: str, rules: CleaningRules
 
 def iqr_fences(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, exact: bool = True) -> DataFrame:
     """Quartiles and Tukey fences for distance (after rule 2) and fare (after rule 3)."""
-    ctx = TripContext(spark, tables_dir, rules, exact=exact)
-    c = ctx.cleaning
+    c = TripContext(spark, tables_dir, rules).cleaning
     return fences_frame(c.validated, V.DISTANCE, rules, exact).unionByName(
         fences_frame(c.after_distance, V.FARE, rules, exact)
     )
 
 
 def approx_iqr_fences(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The same fences from approximate quartiles."""
+    """The same fences from approximate quartiles of the same rows."""
     return iqr_fences(spark, tables_dir, rules, exact=False)
 
 

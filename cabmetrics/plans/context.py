@@ -16,6 +16,7 @@ from cabmetrics.operators.kpis import efficiency_kpis, kpi_eligible
 from cabmetrics.operators.ranking import top_k
 from cabmetrics.operators.zones import checked_lookup
 from cabmetrics.plans import layers as L
+from cabmetrics.sources.checks import require_stored
 from cabmetrics.sources.readers import read_taxi_trips, read_zone_lookup, table_path
 
 
@@ -41,7 +42,9 @@ class TripContext:
     @cached_property
     def trips(self) -> DataFrame:
         """Every delivered row, any year."""
-        return read_taxi_trips(self.spark, table_path(self.tables_dir, self.trips_table))
+        path = table_path(self.tables_dir, self.trips_table)
+        require_stored(self.spark, path, self.trips_table)
+        return read_taxi_trips(self.spark, path)
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -73,5 +76,5 @@ class TripContext:
         return efficiency_kpis(self.eligible, ["Zone", "Borough"])
 
     def top_zones(self) -> DataFrame:
-        order = [F.col("avg_fare_per_mile").desc_nulls_last(), F.col("Zone").asc(), F.col("Borough").asc()]
+        order = [F.round("avg_fare_per_mile", 9).desc_nulls_last(), F.col("Zone").asc(), F.col("Borough").asc()]
         return top_k(self.zone_efficiency, order, self.rules.top_k)

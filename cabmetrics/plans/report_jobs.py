@@ -119,7 +119,7 @@ def build_report(
         F.struct("avg_fare_per_mile", "avg_fare_per_min", "avg_speed_mph").alias("kpis"),
         F.struct(
             *[
-                F.lit(float(timings.get(k, 0.0))).alias(k)
+                F.lit(timings.get(k)).cast("double").alias(k)
                 for k in ("extract_seconds", "transform_seconds", "load_seconds", "total_seconds")
             ]
         ).alias("timings"),
@@ -180,7 +180,7 @@ def run_pipeline(
     zone_kpis = persist_table(
         spark, efficiency_kpis(kpi_eligible(refined, rules), ["Zone", "Borough"]), "run", "zone_efficiency", folder
     )
-    order = [F.col("avg_fare_per_mile").desc_nulls_last(), F.col("Zone").asc(), F.col("Borough").asc()]
+    order = [F.round("avg_fare_per_mile", 9).desc_nulls_last(), F.col("Zone").asc(), F.col("Borough").asc()]
     top = persist_table(spark, top_k(zone_kpis, order, rules.top_k), "run", "top_profitable_zones", folder)
     raw_one = spark.range(1).select(
         F.lit(raw_stats["raw_rows"]).cast("bigint").alias("raw_rows"),

@@ -27,7 +27,7 @@ from cabmetrics.operators.zones import checked_lookup, validate_lookup_ids
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.kpi_jobs import ZONE_KPI_COLUMNS
 from cabmetrics.plans.output import persist_table
-from cabmetrics.sources.checks import check_sources, require_ok
+from cabmetrics.sources.checks import check_sources, require_ok, require_stored
 from cabmetrics.sources.readers import (
     read_taxi_trips,
     read_text_feed,
@@ -58,8 +58,9 @@ DELIVERY = ("data_file_year", "data_file_month")
 
 def file_layout_raw(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Monthly-file trips of the year, plain names, NaN read as NULL."""
-    files = read_trip_files(spark, table_path(tables_dir, "trip_files"))
-    require_ok("trip_files", files.schema)
+    path = table_path(tables_dir, "trip_files")
+    require_stored(spark, path, "trip_files")
+    files = read_trip_files(spark, path)
     renamed = L.rename_aliases(files, TRIP_COLUMN_ALIASES)
     return L.raw_year(V.floats_nan_to_null(renamed), rules)
 
@@ -214,8 +215,8 @@ def unified_trip_sources(
     taxi = read_taxi_trips(spark, table_path(tables_dir, "taxi_trips"))
     files = read_trip_files(spark, table_path(tables_dir, "trip_files"))
     feed = read_text_feed(spark, table_path(tables_dir, "trip_text_feed"))
-    for name, df in (("taxi_trips", taxi), ("trip_files", files), ("trip_text_feed", feed)):
-        require_ok(name, df.schema)
+    for name in ("taxi_trips", "trip_files", "trip_text_feed"):
+        require_stored(spark, table_path(tables_dir, name), name)
     return persist_table(spark, unify_sources(taxi, files, feed), "unified_trip_sources", "unified", output_dir)
 
 

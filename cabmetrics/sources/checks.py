@@ -94,6 +94,11 @@ def check_sources(spark: SparkSession, sources: dict[str, DataFrame]) -> DataFra
     return spark.createDataFrame(rows, CHECK_SCHEMA)
 
 
+def require_stored(spark: SparkSession, path: str, source: str) -> None:
+    """Check the trip fields that the files at ``path`` hold; a declared schema would hide missing ones."""
+    require_ok(source, spark.read.option("mergeSchema", True).parquet(path).schema)
+
+
 def require_ok(source: str, schema: StructType, fields: tuple[str, ...] = REQUIRED_TRIP_FIELDS) -> None:
     """Raise unless every required field of ``source`` is present once with a usable type."""
     bad = [r for r in check_schema(source, schema, fields) if r[4] != "ok"]

@@ -75,16 +75,17 @@ def test_stream_dedup_survives_a_restart(spark, scratch):
     write_batch(spark, rows[:10] + hot, scratch, "a")
     out = f"{scratch}/job"
     columns = TAXI_TRIPS_SCHEMA.fieldNames()
-    counts = S.record_counts(S.read_trip_stream(spark, f"{scratch}/in"))
-    S.run_changelog(counts, out)
+    S.run_changelog(S.first_sightings(S.read_trip_stream(spark, f"{scratch}/in")), out)
     # New files arrive, including repeats of records already reported.
     write_batch(spark, rows[5:] + rows[:3] + hot, scratch, "b")
-    counts = S.record_counts(S.read_trip_stream(spark, f"{scratch}/in"))
-    changes = S.run_changelog(counts, out)
-    got = S.first_seen(spark, changes, counts, columns)
+    firsts = S.first_sightings(S.read_trip_stream(spark, f"{scratch}/in"))
+    changes = S.run_changelog(firsts, out)
+    # The output itself holds each record once.
+    assert spark.read.parquet(f"{changes}/*").count() == len(set(rows))
+    got = S.changelog(spark, changes, firsts)
     assert got.count() == len(set(rows))
     assert got.select(*columns).distinct().count() == got.count()
-    first = {tuple(r[c] for c in columns): r["first_batch"] for r in got.collect()}
+    first = {tuple(r[c] for c in columns): r["batch"] for r in got.collect()}
     assert all(first[r] == 0 for r in rows[:10])
     assert all(first[r] == 1 for r in set(rows[10:]) - set(rows[:10]))
 
@@ -110,8 +111,8 @@ def test_stream_counters_update_across_batches(spark, scratch):
         }
 
     assert latest() == expected
-    # A replayed batch writes its rows again under a new attempt; the result is unchanged.
-    first = S.changelog(spark, changes, agg).where("batch = 0").drop("batch", "attempt")
+    # An attempt that was cut short leaves some rows, under a name that sorts last; the result is unchanged.
+    first = S.changelog(spark, changes, agg).where("batch = 0").drop("batch", "attempt").limit(1)
     first.withColumns({"batch": F.lit(0).cast("bigint"), "attempt": F.lit("f" * 32)}).write.parquet(
         f"{changes}/{0:012d}-replay"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,13 +134,30 @@ def test_jobs_refuse_a_lookup_with_repeated_ids(spark, data_root, scratch):
     from cabmetrics.plans.context import TripContext
 
     tables = f"{scratch}/tables"
-    shutil.copytree(f"{data_root}/sf0.001", tables, ignore=shutil.ignore_patterns("zones.parquet"))
+    os.makedirs(tables)
+    shutil.copyfile(f"{data_root}/sf0.001/taxi_trips.parquet", f"{tables}/taxi_trips.parquet")
     zones = spark.read.parquet(f"{data_root}/sf0.001/zones.parquet")
     zones.unionByName(zones.limit(1)).coalesce(1).write.parquet(f"{tables}/zones.parquet")
     with pytest.raises(LookupError_):
         TripContext(spark, tables).zones
 
 
+def test_jobs_refuse_trip_files_with_missing_or_doubled_columns(spark, data_root, scratch):
+    from cabmetrics.plans.source_jobs import file_layout_trusted_trips, unified_trip_sources
+    from cabmetrics.sources.checks import SchemaCheckFailed
+
+    files = spark.read.parquet(f"{data_root}/sf0.001/trip_files.parquet")
+    doubled = files.withColumn("pickup_datetime", F.col("tpep_pickup_datetime"))
+    for name, changed in (("missing", files.drop("fare_amount")), ("doubled", doubled)):
+        os.makedirs(f"{scratch}/{name}")
+        changed.write.parquet(f"{scratch}/{name}/trip_files.parquet")
+        for table in ("taxi_trips", "trip_text_feed", "zones"):
+            os.symlink(f"{data_root}/sf0.001/{table}.parquet", f"{scratch}/{name}/{table}.parquet")
+        for job in (file_layout_trusted_trips, unified_trip_sources):
+            with pytest.raises(SchemaCheckFailed):
+                job(spark, f"{scratch}/{name}")
+
+
 def test_reject_jobs_write_the_quarantine_and_its_count(spark, data_root, scratch):
     from cabmetrics.plans.cleaning_jobs import rejects_time_order
 
