@@ -129,7 +129,10 @@ def restored_words(text: str | None, costs: np.ndarray, known: dict[str, str]) -
     text = (text or "").lower()
     found = set(WORD.findall(text))
     if DISGUISED.search(text):
-        for word in {w for w in text.split() if DISGUISED.search(w)} | {m[0].replace(" ", "") for m in SPACED.finditer(text)}:
+        spaced = [m[0].replace(" ", "") for m in SPACED.finditer(text)]
+        # The first of spaced letters may be a word of its own, such as "a".
+        disguised = {w for w in text.split() if DISGUISED.search(w)} | {w[n:] for w in spaced for n in (0, 1)}
+        for word in disguised:
             if word not in known:
                 if len(known) > 100_000:
                     known.clear()
