@@ -211,6 +211,7 @@ def read_archives(archives: DataFrame, columns: tuple[str, ...] = tuple(FIELDS),
         archives.filter("bytes > 0")
         .select("file", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
         .select("file", "start", F.least(F.col("start") + range_bytes, "bytes").alias("end"))
-        .repartition(F.col("file"), F.col("start"))
     )
+    # A task for each range: the table of ranges is too small for Spark to see the work behind it.
+    ranges = ranges.repartition(max(1, ranges.count()))
     return ranges.mapInPandas(partial(_read, columns=list(columns)), ", ".join(f"{c} {FIELDS[c]}" for c in columns))
