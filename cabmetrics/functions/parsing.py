@@ -77,6 +77,17 @@ def text_timestamp(c: Column | str) -> Column:
     )
 
 
+def timestamp_in_layout(c: Column | str, layout: str) -> Column:
+    """Time text read by a stated layout (Spark's datetime patterns), NULL when it does not fit.
+
+    The text is read as UTC and counted from the epoch, so clock changes of
+    the session time zone do not shift it.
+    """
+    instant = F.try_to_timestamp(F.concat(_col(c), F.lit(" Z")), F.lit(f"{layout} X"))
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def text_number(c: Column | str) -> Column:
     """Hand-keyed number text as a double, NULL when it does not parse."""
     t = blank_to_null(c)

@@ -117,6 +117,9 @@ def basic_valid_trips(spark: SparkSession, tables_dir: str, rules: CleaningRules
 def iqr_fences(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, exact: bool = True) -> DataFrame:
     """Quartiles and Tukey fences for distance (after rule 2) and fare (after rule 3)."""
     c = TripContext(spark, tables_dir, rules).cleaning
+    if exact:
+        fitted = [tuple(f.as_row().values()) for f in c.fences]
+        return spark.createDataFrame(fitted, "column string, n bigint, q1 double, q3 double, lower double, upper double")
     return fences_frame(c.validated, V.DISTANCE, rules, exact).unionByName(
         fences_frame(c.after_distance, V.FARE, rules, exact)
     )

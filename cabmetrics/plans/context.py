@@ -10,14 +10,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.operators.kpis import efficiency_kpis, kpi_eligible
 from cabmetrics.operators.ranking import top_k
 from cabmetrics.operators.zones import checked_lookup
 from cabmetrics.plans import layers as L
-from cabmetrics.sources.checks import require_stored
-from cabmetrics.sources.readers import read_taxi_trips, read_zone_lookup, table_path
+from cabmetrics.sources.checks import require_ok, require_stored
+from cabmetrics.sources.readers import missing_token_to_null, read_taxi_trips, read_zone_lookup, table_path
+from cabmetrics.sources.schemas import REQUIRED_ZONE_FIELDS, TAXI_TRIPS_SCHEMA, TRIP_COLUMN_ALIASES, ZONES_SCHEMA
 
 
 class TripContext:
@@ -78,3 +80,29 @@ class TripContext:
     def top_zones(self) -> DataFrame:
         order = [F.round("avg_fare_per_mile", 9).desc_nulls_last(), F.col("Zone").asc(), F.col("Borough").asc()]
         return top_k(self.zone_efficiency, order, self.rules.top_k)
+
+
+def typed_columns(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` with the columns and types of ``schema``; optional columns it lacks are NULL."""
+    return df.select(
+        *[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
+class NamedTableContext(TripContext):
+    """The same layers from trips and zones found by table name, in whatever format they are stored."""
+
+    def __init__(self, spark: SparkSession, trips_table: str, zones_table: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, "", rules, trips_table=trips_table, zones_table=zones_table)
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        stored = self.spark.table(self.trips_table)
+        require_ok(self.trips_table, stored.schema)
+        return typed_columns(L.rename_aliases(stored, TRIP_COLUMN_ALIASES), TAXI_TRIPS_SCHEMA)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        stored = self.spark.table(self.zones_table)
+        require_ok(self.zones_table, stored.schema, REQUIRED_ZONE_FIELDS)
+        return checked_lookup(missing_token_to_null(typed_columns(stored, ZONES_SCHEMA)))

@@ -22,8 +22,9 @@ from cabmetrics.operators.kpis import (
 )
 from cabmetrics.operators.quality import money_sum
 from cabmetrics.operators.ranking import average_rank, top_k
-from cabmetrics.operators.zones import attach_zones, bounded_broadcast
+from cabmetrics.operators.zones import attach_zones
 from cabmetrics.plans.context import TripContext
+from cabmetrics.plans.output import persist_table
 
 ZONE_KPI_COLUMNS = ["trip_count", *KPI_COLUMNS, "profitability_rank", "efficiency_rank"]
 
@@ -191,6 +192,8 @@ def daily_trip_series(spark: SparkSession, tables_dir: str, rules: CleaningRules
     daily = ctx.refined.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), money_sum("fare_amount").alias("revenue")
     )
+    # One row per day, used twice below: stored so that the trips are read once.
+    daily = persist_table(spark, daily, "daily_trip_series", "daily")
     spine = daily.agg(F.min("pickup_date").alias("lo"), F.max("pickup_date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("pickup_date")
     )
@@ -235,7 +238,9 @@ def zone_fare_per_mile_outliers(spark: SparkSession, tables_dir: str, rules: Cle
     stats = trips.groupBy("Zone", "Borough").agg(
         F.avg("fare_per_mile").alias("zone_mean"), F.stddev_pop("fare_per_mile").alias("zone_std")
     )
-    stats = bounded_broadcast(stats, rules.max_broadcast_rows)
+    # There are no more zone names than rows in the lookup.
+    if ctx.zones.limit(rules.max_broadcast_rows + 1).count() <= rules.max_broadcast_rows:
+        stats = F.broadcast(stats)
     joined = trips.join(stats, ["Zone", "Borough"])
     dev = F.col("fare_per_mile") - F.col("zone_mean")
     return joined.where((F.col("zone_std") > 0) & (F.abs(dev) > F.lit(k) * F.col("zone_std"))).select(

@@ -65,14 +65,14 @@ def kept_flagged(ctx: TripContext) -> DataFrame:
     return measures_as_double(ctx.raw).withColumn("__kept", ctx.cleaning.kept(ctx.rules))
 
 
-def raw_and_clean_totals(flagged: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def raw_and_clean_totals(flagged: DataFrame, keys: list[str] | None = None, cents: bool = True) -> DataFrame:
     """Raw and clean rows and fare revenue, overall or per ``keys``, in one aggregate."""
     kept = F.col("__kept")
     aggs = [
         F.count(F.lit(1)).alias("raw_rows"),
-        money_sum("fare_amount").alias("raw_revenue"),
+        money_sum("fare_amount", cents).alias("raw_revenue"),
         F.count_if(kept).alias("clean_rows"),
-        money_sum(F.when(kept, F.col("fare_amount"))).alias("clean_revenue"),
+        money_sum(F.when(kept, F.col("fare_amount")), cents).alias("clean_revenue"),
     ]
     return flagged.groupBy(*keys).agg(*aggs) if keys else flagged.agg(*aggs)
 

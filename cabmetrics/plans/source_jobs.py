@@ -22,11 +22,12 @@ from cabmetrics.functions.ratios import percent_of
 from cabmetrics.operators import validity as V
 from cabmetrics.operators.kpis import efficiency_kpis, kpi_eligible
 from cabmetrics.operators.ranking import first_by_time
-from cabmetrics.operators.quality import quality_impact
+from cabmetrics.operators.quality import impact_columns
 from cabmetrics.operators.zones import checked_lookup, validate_lookup_ids
 from cabmetrics.plans import layers as L
 from cabmetrics.plans.kpi_jobs import ZONE_KPI_COLUMNS
 from cabmetrics.plans.output import persist_table
+from cabmetrics.plans.report_jobs import raw_and_clean_totals
 from cabmetrics.sources.checks import check_sources, require_ok, require_stored
 from cabmetrics.sources.readers import (
     read_taxi_trips,
@@ -69,28 +70,29 @@ def _file_layout_cleaning(spark: SparkSession, tables_dir: str, rules: CleaningR
     raw = file_layout_raw(spark, tables_dir, rules)
     zones = checked_lookup(read_zone_lookup(spark, table_path(tables_dir, "zones")))
     cleaning = L.clean_trips(raw, zones, zone_key=F.col("pickup_location_id"), rules=rules)
-    return raw, L.select_columns(cleaning.trusted, L.trusted_columns(raw))
+    return raw, cleaning, L.select_columns(cleaning.trusted, L.trusted_columns(raw))
 
 
 def file_layout_trusted_trips(
     spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, output_dir: str | None = None
 ) -> DataFrame:
     """The trusted layer of the monthly-file layout; writes the table."""
-    _, trusted = _file_layout_cleaning(spark, tables_dir, rules)
+    *_, trusted = _file_layout_cleaning(spark, tables_dir, rules)
     return persist_table(spark, trusted, "file_layout_trusted_trips", "trusted", output_dir)
 
 
 def file_layout_zone_efficiency(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Zone KPIs and ranks from monthly-file trips."""
-    _, trusted = _file_layout_cleaning(spark, tables_dir, rules)
+    *_, trusted = _file_layout_cleaning(spark, tables_dir, rules)
     eligible = kpi_eligible(L.refine(trusted, rules), rules)
     return efficiency_kpis(eligible, ["Zone", "Borough"]).select("Zone", "Borough", *ZONE_KPI_COLUMNS)
 
 
 def file_layout_quality_impact(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows and fare revenue removed by cleaning monthly-file trips (float fares)."""
-    raw, trusted = _file_layout_cleaning(spark, tables_dir, rules)
-    return quality_impact(raw, trusted, cents=False)
+    """Rows and fare revenue removed by cleaning monthly-file trips (float fares), in one scan."""
+    raw, cleaning, _ = _file_layout_cleaning(spark, tables_dir, rules)
+    flagged = V.measures_as_double(raw).withColumn("__kept", cleaning.kept(rules))
+    return impact_columns(raw_and_clean_totals(flagged, cents=False))
 
 
 # --- hand-keyed text export ----------------------------------------------
@@ -333,13 +335,15 @@ def load_deliveries(
         }
     # The delivery list has one row per month of feed: small by construction.
     deliveries = [tuple(r) for r in trips.select(*DELIVERY).distinct().orderBy(*DELIVERY).collect()]
-    written = 0
-    for year, month in deliveries:
-        if (year, month) in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        batch = L.raw_year(trips, rules).where((F.col(DELIVERY[0]) == year) & (F.col(DELIVERY[1]) == month))
+    pending = [d for d in deliveries if d not in done][:stop_after]
+    if pending:
+        # One scan splits the rows by delivery, so that each load below reads its own delivery only.
+        wanted = F.concat_ws("-", *DELIVERY).isin([f"{year}-{month}" for year, month in pending])
+        staged = persist_table(
+            spark, L.raw_year(trips, rules).where(wanted), "incremental_raw_load", "staged", partition_by=DELIVERY
+        )
+    for year, month in pending:
+        batch = staged.where((F.col(DELIVERY[0]) == year) & (F.col(DELIVERY[1]) == month))
         write_table(batch, table, partition_by=DELIVERY)
         rows = spark.read.schema(TAXI_TRIPS_SCHEMA).parquet(table).where(
             (F.col(DELIVERY[0]) == year) & (F.col(DELIVERY[1]) == month)
@@ -348,7 +352,6 @@ def load_deliveries(
             [(year, month, rows, datetime.now(timezone.utc).replace(tzinfo=None))], LEDGER_SCHEMA
         ).write.mode("append").parquet(ledger)
         log.info("delivery %d-%02d: %d raw rows", year, month, rows)
-        written += 1
     return read_table(spark, table, like=trips) if _exists(spark, table) else trips.limit(0)
 
 
@@ -377,12 +380,14 @@ def incremental_raw_load(
 def duplicate_trip_records(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Trip ids delivered more than once: copies, whether identical, versions, months.
 
-    Two grouped aggregates, both with map-side partial aggregation: first
-    collapse identical rows (a hot repeated record is combined inside each
-    task), then group the distinct versions by trip id.
+    A narrow count finds the ids seen more than once; only their rows are
+    compared in full.  Those are first collapsed into distinct versions (a hot
+    repeated record is combined inside each task), then grouped by trip id.
     """
     trips = read_taxi_trips(spark, table_path(tables_dir, "taxi_trips"))
-    versions = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = trips.groupBy(F.col("trip_id").alias("__id")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = trips.join(repeated, F.col("trip_id").eqNullSafe(F.col("__id")), "left_semi")
+    versions = again.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("n"))
     # The month set of one trip id is bounded by the number of deliveries, so
     # its size replaces a distinct count (which would add a shuffle).
     per_id = versions.groupBy("trip_id").agg(
