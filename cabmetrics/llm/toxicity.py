@@ -8,8 +8,9 @@ trigram model counted over all documents.  Plain words have only one reading
 and skip the search.
 
 The restored text is scored by the word beginnings that labelled documents
-show to go with toxicity, each counted as a cause of its own.  They are
-learned from at most ``SAMPLE_ROWS`` labelled rows, picked by a hash of their id.
+show to go with toxicity, each counted as a cause of its own.  Some tell by
+being there at all; others, which plain words share now and then, only by
+making up a good part of the text.  They are learned from at most ``SAMPLE_ROWS`` labelled rows, picked by a hash of their id.
 
 A missing or empty text has no such words and gets the base score.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -35,6 +37,8 @@ SAMPLE_ROWS = 10_000
 VOCABULARY, EVIDENCE = 500, 18.0
 #: Logistic weight, and share of toxic texts among those with it, from which a word beginning is telling by itself.
 LEAST_WEIGHT, LEAST_SHARE = 0.8, 0.7
+#: A beginning found twice or more, in at least this share of the words, also counts as a frequent one, written with the mark.
+FREQUENT_SHARE, FREQUENT = 0.01, "*"
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
 SYMBOLS = len(LETTERS) + 1  # 0 stands for everything between words
@@ -124,10 +128,10 @@ def restore(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
-def restored_words(text: str | None, costs: np.ndarray, known: dict[str, str]) -> set[str]:
-    """The distinct words of a text in lower case, disguised ones also as restored; ``known`` remembers readings."""
+def restored_words(text: str | None, costs: np.ndarray, known: dict[str, str]) -> Counter[str]:
+    """The words of a text in lower case with their counts, disguised ones also as restored; ``known`` remembers readings."""
     text = (text or "").lower()
-    found = set(WORD.findall(text))
+    found = Counter(WORD.findall(text))
     if DISGUISED.search(text):
         spaced = [m[0].replace(" ", "") for m in SPACED.finditer(text)]
         # The first of spaced letters may be a word of its own, such as "a".
@@ -137,7 +141,7 @@ def restored_words(text: str | None, costs: np.ndarray, known: dict[str, str]) -
                 if len(known) > 100_000:
                     known.clear()
                 known[word] = restore(word, costs)
-            found.add(known[word])
+            found[known[word]] += 1
     return found
 
 
@@ -146,6 +150,17 @@ def beginnings(word: str) -> list[str]:
     return [word[:n] for n in range(min(len(word), 3), min(len(word), 7) + 1)]
 
 
+def evidence(words: Counter[str], starts: set[str] | None = None) -> set[str]:
+    """The beginnings of ``words``, frequent ones also with their mark; ``starts`` limits them by their first three letters."""
+    counts: Counter[str] = Counter()
+    for word, n in words.items():
+        if starts is None or word[:3] in starts:
+            for b in beginnings(word):
+                counts[b] += n
+    often = max(2, FREQUENT_SHARE * words.total())
+    return {*counts, *(b + FREQUENT for b, n in counts.items() if n >= often)}
+
+
 @dataclass
 class ToxicityModel:
     """Character costs, and the share of toxic texts among those with each telling word beginning and with none."""
@@ -156,11 +171,11 @@ class ToxicityModel:
     known: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.starts = {w[:3] for w in self.shares}
+        self.starts = {w.rstrip(FREQUENT)[:3] for w in self.shares}
 
     def features(self, text: str | None) -> set[str]:
         words = restored_words(text, self.costs, self.known)
-        return {b for w in words if w[:3] in self.starts for b in beginnings(w) if b in self.shares}
+        return evidence(words, self.starts) & self.shares.keys()
 
     def score(self, text: str | None) -> float:
         """One telling word is enough: each is taken to make the text toxic on its own."""
@@ -171,7 +186,7 @@ def _words_of(batches: Iterator[pd.DataFrame], costs: np.ndarray) -> Iterator[pd
     known: dict[str, str] = {}
     for batch in batches:
         rows = [
-            (toxic, sorted({b for w in restored_words(text, costs, known) for b in beginnings(w)}))
+            (toxic, sorted(evidence(restored_words(text, costs, known))))
             for toxic, text in zip(batch["toxic"], batch["text"])
         ]
         yield pd.DataFrame(rows, columns=["toxic", "found"])
@@ -209,7 +224,8 @@ def _choose(counts: pd.DataFrame, toxic: int, rows: int) -> list[str]:
     counts = counts.assign(ratio=np.round(ratio, 6), size=counts["word"].str.len())[(ours > rate) & (ratio >= EVIDENCE)]
     chosen: list[str] = []
     for word in counts.sort_values(["ratio", "size", "word"], ascending=[False, False, True])["word"]:
-        if not any(word.startswith(c) or c.startswith(word) for c in chosen):
+        plain = word.rstrip(FREQUENT)
+        if not any(plain.startswith(c.rstrip(FREQUENT)) or c.startswith(plain) for c in chosen):
             chosen.append(word)
         if len(chosen) == VOCABULARY:
             break
