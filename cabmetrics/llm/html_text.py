@@ -8,8 +8,8 @@ give every element's exact marginal; text whose element is more likely content
 than not is kept.  The potentials are counted on the labelled pages of
 ``labelled_pages`` when a job starts.
 
-Blocks come in page order, one per line, with character references decoded and
-white space reduced to single spaces.  Markup, scripts, styles, comments and
+Blocks come in page order, an empty line between them, with character references
+decoded and white space reduced to single spaces.  Markup, scripts, styles, comments and
 form fields are never text.  Unclosed and stray tags are repaired as browsers
 do for paragraphs, list items and table cells.  A missing page has no text.
 """
@@ -224,7 +224,7 @@ class ContentModel:
             return ""
         page = Page(source)
         content = self.marginals(page)
-        return "\n".join(text for element, text in page.blocks if content[element] >= 0.5)
+        return "\n\n".join(text for element, text in page.blocks if content[element] >= 0.5)
 
 
 @lru_cache(maxsize=1)

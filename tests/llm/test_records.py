@@ -60,7 +60,7 @@ def test_main_text_leaves_the_rest_of_the_page():
     words<p>Second&nbsp;one</article><section id="comments"><p>I disagree with all of this at length.</p></section>
     <footer>About us</footer></body></html>"""
     model = html_text.trained()
-    assert model.main_text(page) == "A & B\nFirst bold words\nSecond one"
+    assert model.main_text(page) == "A & B\n\nFirst bold words\n\nSecond one"
     assert model.main_text(None) == model.main_text("") == ""
 
 
