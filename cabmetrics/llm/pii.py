@@ -36,9 +36,11 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "hex_secret": r"\b[0-9a-f]{32,128}\b",
+    "hex_secret": r"\b(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})\b",
     "secret": r"\b(?:ghp|gho|github_pat|sk|pk|xox[abp])[_-][A-Za-z0-9_-]{16,}",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    # North American numbers have ten digits after the country code; others have eight or more in all and end before an IP address.
+    "phone": r"(?:\+1[ .-]?|(?<![\d+]))\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+    r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?\(?\d{1,4}\)?(?:(?: (?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))|[.-])?\d{2,4}){1,4}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? \p{Lu}[\p{Ll}'’]+(?:[ -]\p{Lu}[\p{Ll}'’]+){0,2}",
@@ -163,7 +165,7 @@ def surrogate(value: Column, kind: Column, key: str) -> Column:
         .when(kind == "ip", _ip(value, key))
         .when(kind == "iban", _around(value, "^[A-Z]{2}", lambda v: permuted(v, key, text)))
         .when(kind == "access_key", _around(value, "^[A-Z]{4}", lambda v: permuted(v, key, text)))
-        .when(kind == "hex_secret", permuted(value, key, (DIGITS, "abcdef")))
+        .when(kind == "hex_secret", permuted(value, key, (DIGITS, "abcdef", "ABCDEF")))
         .when(kind == "phone", _around(value, r"^(?:\+\d{1,3}(?=[ .(-]))?", lambda v: permuted(v, key, (DIGITS,))))
         .when(kind == "national_id", permuted(value, key, (DIGITS,)))
         .when(kind == "card", _card(value, key))
