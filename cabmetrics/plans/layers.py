@@ -22,7 +22,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.functions.time import duration_minutes, pickup_hour, time_band, weekday_name
 from cabmetrics.operators import validity as V
-from cabmetrics.operators.outliers import Fences, fences_from_histogram, fit_fences
+from cabmetrics.operators.outliers import Fences, fences_from_histogram
 from cabmetrics.operators.zones import ZONE_COLUMNS, attach_zones
 
 
@@ -86,12 +86,7 @@ def clean_trips(
     """
     typed = V.measures_as_double(raw)
     validated = V.keep(typed, V.time_order() & V.positive_measures())
-    if exact:
-        distance, fare, rejects = _fit_exact(typed, rules)
-    else:
-        distance = fit_fences(validated, V.DISTANCE, rules, exact)
-        fare = fit_fences(validated.where(distance.keeps()), V.FARE, rules, exact)
-        rejects = _rule_rejects(typed)
+    distance, fare, rejects = _fit(typed, rules, exact)
     after_distance = validated.where(distance.keeps())
     after_fare = after_distance.where(fare.keeps())
     filled = V.fill_passenger_default(after_fare, rules)
@@ -102,6 +97,8 @@ def clean_trips(
 
 
 MEASURES = (V.DISTANCE, V.FARE)
+#: Grid steps per factor of e; a measure moves by a quarter of a percent at most.
+GRID_STEPS = 200
 
 
 def _rule_stage() -> Column:
@@ -113,17 +110,24 @@ def _rule_stage() -> Column:
     )
 
 
-def _fit_exact(typed: DataFrame, rules: CleaningRules) -> tuple[Fences, Fences, dict[str, int]]:
+def _on_grid(measure: Column) -> Column:
+    """A positive measure moved to the nearest step of a logarithmic grid."""
+    return F.exp(F.round(F.ln(measure) * GRID_STEPS) / GRID_STEPS)
+
+
+def _fit(typed: DataFrame, rules: CleaningRules, exact: bool) -> tuple[Fences, Fences, dict[str, int]]:
     """Both fences and the rule 1-2 reject counts from one scan of the raw rows.
 
     The scan builds a histogram of (stage, distance, fare) with counts, where
     rejected rows carry no measures and so collapse into one row per stage.
     The reject counts and both chained fences are then read off the cached
-    histogram.
+    histogram.  Unless ``exact``, the measures are first moved to a grid, so
+    the histogram stays small however many distinct values there are.
     """
     stage = _rule_stage()
+    value = F.col if exact else lambda c: _on_grid(F.col(c))
     hist = (
-        typed.select(stage.alias("__stage"), *[F.when(stage == 0, F.col(c)).alias(c) for c in MEASURES])
+        typed.select(stage.alias("__stage"), *[F.when(stage == 0, value(c)).alias(c) for c in MEASURES])
         .groupBy("__stage", *MEASURES)
         .agg(F.count(F.lit(1)).alias("__w"))
         .persist()
@@ -142,13 +146,6 @@ def _fit_exact(typed: DataFrame, rules: CleaningRules) -> tuple[Fences, Fences,
     return distance, fare, {"time_order": int(row["time_order"]), "positive": int(row["positive"])}
 
 
-def _rule_rejects(typed: DataFrame) -> dict[str, int]:
-    row = typed.agg(
-        F.count_if(_rule_stage() == 1).alias("time_order"), F.count_if(_rule_stage() == 2).alias("positive")
-    ).first()
-    return {"time_order": int(row["time_order"]), "positive": int(row["positive"])}
-
-
 def refine(trusted: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add hour, weekday name, fractional trip minutes and time band; no rows change."""
     hour = pickup_hour(V.PICKUP)

@@ -80,3 +80,6 @@ def test_approx_trusted_layer_differs_from_the_exact_one_only_near_the_fences(sp
     a = approx.trusted.count()
     e = exact.trusted.count()
     assert abs(a - e) <= 0.02 * e
+    for got, want in zip(approx.cleaning.fences, exact.cleaning.fences):
+        assert abs(got.q1 - want.q1) <= 0.01 * want.q1 and abs(got.q3 - want.q3) <= 0.01 * want.q3
+    assert approx.cleaning.rule_rejects == exact.cleaning.rule_rejects
