@@ -11,7 +11,7 @@ than not is kept.  The potentials are counted on the labelled pages of
 Blocks come in page order, an empty line between them, with character references
 decoded and white space reduced to single spaces.  Markup, scripts, styles, comments and
 form fields are never text.  Unclosed and stray tags are repaired as browsers
-do for paragraphs, list items and table cells.  A missing page has no text.
+do for paragraphs, list items, table cells and the head.  A missing page has no text.
 """
 
 from __future__ import annotations
@@ -56,6 +56,8 @@ NAMING = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 NAME_WORD = re.compile(r"[a-zA-Z]{2,}")
 #: Elements that hold others; the rest nearly always go with their parent.
 CONTAINERS = frozenset("article aside body center details div fieldset footer form header main menu nav ol section table ul".split())
+#: Elements that may stand in a head, besides those whose content is skipped; anything else ends it.
+IN_HEAD = frozenset("base link meta noframes".split())
 #: Words of text from which an element counts as longer.
 LENGTH_STEPS = (0, 3, 10, 25)
 
@@ -93,7 +95,13 @@ class Page:
                 links -= tag == "a"
                 opened.pop()
 
+        def end_head() -> None:
+            if opened[-1][0] == "head":
+                close(len(opened) - 1)
+
         for markup in MARKUP.finditer(source):
+            if silent and source[at : markup.start()].strip(" \t\n\f\r"):
+                end_head()
             if markup.start() > at and not silent:
                 piece = source[at : markup.start()]
                 text.append(piece)
@@ -112,6 +120,8 @@ class Page:
                         close(n)
                         break
                 continue
+            if tag not in IN_HEAD:
+                end_head()
             if tag in ("html", "body"):
                 continue
             if tag in CLOSES:
@@ -141,6 +151,8 @@ class Page:
             opened.append((tag, own))
             silent += tag in SILENT
             links += tag == "a"
+        if silent and source[at:].strip(" \t\n\f\r"):
+            end_head()
         if at < len(source) and not silent:
             text.append(source[at:])
             self.text_chars[opened[-1][1]] += len(source) - at

@@ -64,6 +64,15 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert model.main_text(None) == model.main_text("") == ""
 
 
+def test_a_head_may_end_without_its_tag():
+    model = html_text.trained()
+    start = "<!doctype html><html><head><meta charset=utf-8><title>T</title><script>s()</script><link href=x>\n"
+    article = "<article><h1>Title</h1><p>First words of the text</article>"
+    assert model.main_text(f"{start}<body>{article}</body></html>") == "Title\n\nFirst words of the text"
+    assert model.main_text(start + article) == "Title\n\nFirst words of the text"
+    assert html_text.Page(f"{start}bare text").blocks == html_text.Page(f"{start}</head>bare text").blocks == [(0, "bare text")]
+
+
 def test_marginals_equal_enumeration():
     """Sum-product against summing over all labellings of a small tree."""
     from itertools import product
