@@ -1,11 +1,12 @@
 """Toxicity scores that see through disguised words.
 
-Words written with look-alike characters, spaced or repeated letters
-(as in "w0rd", "w o r d" or "worrrd") pass a noisy channel: each
+Words written with look-alike characters, spaced, split or repeated letters
+(as in "w0rd", "w o r d", "wo rd" or "worrd") pass a noisy channel: each
 character may stand for itself, for a letter it resembles, or for nothing.  A
 Viterbi search finds the most likely reading of that lattice under a character
-trigram model counted over all documents.  Plain words have only one reading
-and skip the search.
+trigram model counted over all documents.  The same model tells which spaces
+split a word.  Words of plain letters, none of them doubled, have only one
+reading and skip the search.
 
 The restored text is scored by the word beginnings that labelled documents
 show to go with toxicity, each counted as a cause of its own.  Some tell by
@@ -22,7 +23,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -48,17 +49,26 @@ LOOKALIKES = {
 }
 #: Costs of reading a look-alike as a letter, passing over one, passing over any other mark, and over a repeated letter.
 LOOKALIKE_COST, UNREAD_COST, MARK_COST, REPEAT_COST = 1.0, 12.0, 0.5, 0.5
+#: Cost of passing over a space, which nearly always parts two words.
+SPLIT_COST = 3.0
 
 WORD = re.compile(r"[^\W\d_]+")
-#: A letter disguised inside or at the start of a word, one repeated three times, or spaced single letters.
-DISGUISED = re.compile(
-    r"[^\W\d_][0-9@$!|+(€£*._-]+[^\W\d_]|(?<!\S)[0-9@$!|+(€£]+[^\W\d_]|([^\W\d_])\1\1|(?<!\S)[^\W\d_](?: [^\W\d_]){2,}(?!\S)"
-)
-SPACED = re.compile(r"(?<!\S)[^\W\d_](?: [^\W\d_]){2,}(?!\S)")
-
-
-def _codes() -> np.ndarray:
+#: A letter disguised inside or at the start of a word.
+DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(€£*._-]+[^\W\d_]|(?<!\S)[0-9@$!|+(€£]+[^\W\d_]")
+DOUBLED = re.compile(r"([^\W\d_])\1+")
+#: Single letters or look-alikes with spaces between them.
+SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+(€£*])(?: (?:[^\W_]|[@$!|+(€£*])){2,}(?!\S)")
+#: Punctuation around words, not part of them.
+AROUND = "\"'“”‘’()[]{}<>.,;:?"
+
+
+@lru_cache(maxsize=2)
+def _codes(lookalikes: bool = False) -> np.ndarray:
+    """The number of each character's letter; look-alikes that do not also end sentences have that of the first letter they resemble, if asked for."""
     table = np.zeros(0x110000, np.int32)
+    if lookalikes:
+        for c, letters in LOOKALIKES.items() - {("!", "il"), ("(", "c"), ("*", "aeiou")}:
+            table[ord(c)] = LETTERS.index(letters[0]) + 1
     for n, letter in enumerate(LETTERS, 1):
         table[ord(letter)] = n
     return table
@@ -128,21 +138,74 @@ def restore(word: str, costs: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
-def restored_words(text: str | None, costs: np.ndarray, known: dict[str, str]) -> Counter[str]:
-    """The words of a text in lower case with their counts, disguised ones also as restored; ``known`` remembers readings."""
-    text = (text or "").lower()
-    found = Counter(WORD.findall(text))
+def split_words(text: str, costs: np.ndarray) -> Iterator[str]:
+    """Neighbouring pieces of a text with single spaces that more likely are one word than several.
+
+    The first of them may be words of their own, so the later ones also come without them.
+    """
+    chars = np.frombuffer(f"  {text}  ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    spaces = np.flatnonzero(chars[2:-2] == 32) + 2
+    codes = _codes(lookalikes=True)
+    a, b, c, d = (codes[chars[spaces + n]] for n in (-2, -1, 1, 2))
+    apart = costs[a, b, 0] + costs[b, 0, c] + costs[0, c, d]
+    joined = costs[a, b, c] + costs[b, c, d] + SPLIT_COST
+    inside = (spaces[(b > 0) & (c > 0) & (joined < apart)] - 2).tolist()
+    passed, end = set(inside), 0
+    for at in inside:
+        if at >= end:
+            start, end = text.rfind(" ", 0, at) + 1, text.find(" ", at + 1)
+            while end in passed:
+                end = text.find(" ", end + 1)
+            end = end if end > 0 else len(text)
+            pieces = text[start:end].strip(AROUND)
+            while " " in pieces:
+                yield pieces
+                pieces = pieces.partition(" ")[2]
+
+
+def single(word: str) -> str:
+    """``word`` with each repeated letter once."""
+    return DOUBLED.sub(r"\1", word)
+
+
+def restored_words(
+    text: str | None, costs: np.ndarray, known: dict[str, str], starts: tuple[str, ...] = ("",)
+) -> tuple[Counter[str], Counter[tuple[str, str]]]:
+    """The words of a text in lower case, and the disguised ones as their first plain letters and their reading, with counts.
+
+    ``known`` remembers readings.  Words of letters only are not read if, without repeated letters, they begin with none of ``starts``.
+    """
+    text = " ".join((text or "").lower().split())
+    words = Counter(WORD.findall(text))
+    disguised = Counter({word: n for word, n in words.items() if DOUBLED.search(word)})
     if DISGUISED.search(text):
-        spaced = [m[0].replace(" ", "") for m in SPACED.finditer(text)]
+        disguised.update({word: n for word, n in Counter(text.split(" ")).items() if DISGUISED.search(word)})
+
+    def take(spaced: re.Match[str]) -> str:
         # The first of spaced letters may be a word of its own, such as "a".
-        disguised = {w for w in text.split() if DISGUISED.search(w)} | {w[n:] for w in spaced for n in (0, 1)}
-        for word in disguised:
+        if WORD.search(spaced[0]):
+            disguised.update((spaced[0], spaced[0][2:]))
+        return "."
+
+    disguised.update(split_words(SPACED.sub(take, text), costs))
+    readings: Counter[tuple[str, str]] = Counter()
+    for written, n in disguised.items():
+        word = written.replace(" ", "")
+        once = single(word) if word.isalpha() else None
+        if once and not once.startswith(starts):
+            continue
+        if once == word:
+            reading = word
+        else:
             if word not in known:
                 if len(known) > 100_000:
                     known.clear()
                 known[word] = restore(word, costs)
-            found[known[word]] += 1
-    return found
+            reading = known[word]
+        plain = WORD.search(written)
+        if reading and plain and plain[0] != reading:
+            readings[plain[0], reading] += n
+    return words, readings
 
 
 def beginnings(word: str) -> list[str]:
@@ -150,13 +213,19 @@ def beginnings(word: str) -> list[str]:
     return [word[:n] for n in range(min(len(word), 3), min(len(word), 7) + 1)]
 
 
-def evidence(words: Counter[str], starts: set[str] | None = None) -> set[str]:
-    """The beginnings of ``words``, frequent ones also with their mark; ``starts`` limits them by their first three letters."""
+def evidence(words: Counter[str], readings: Counter[tuple[str, str]], starts: set[str] | None = None) -> set[str]:
+    """The beginnings of ``words`` and ``readings``, frequent ones also with their mark; ``starts`` limits them by their first three letters."""
     counts: Counter[str] = Counter()
     for word, n in words.items():
         if starts is None or word[:3] in starts:
             for b in beginnings(word):
                 counts[b] += n
+    for (plain, reading), n in readings.items():
+        if starts is None or reading[:3] in starts:
+            for b in beginnings(reading):
+                # What the word as written begins with has been counted.
+                if not plain.startswith(b):
+                    counts[b] += n
     often = max(2, FREQUENT_SHARE * words.total())
     return {*counts, *(b + FREQUENT for b, n in counts.items() if n >= often)}
 
@@ -174,8 +243,8 @@ class ToxicityModel:
         self.starts = {w.rstrip(FREQUENT)[:3] for w in self.shares}
 
     def features(self, text: str | None) -> set[str]:
-        words = restored_words(text, self.costs, self.known)
-        return evidence(words, self.starts) & self.shares.keys()
+        words, readings = restored_words(text, self.costs, self.known, tuple(map(single, self.starts)))
+        return evidence(words, readings, self.starts) & self.shares.keys()
 
     def score(self, text: str | None) -> float:
         """One telling word is enough: each is taken to make the text toxic on its own."""
@@ -186,7 +255,7 @@ def _words_of(batches: Iterator[pd.DataFrame], costs: np.ndarray) -> Iterator[pd
     known: dict[str, str] = {}
     for batch in batches:
         rows = [
-            (toxic, sorted(evidence(restored_words(text, costs, known))))
+            (toxic, sorted(evidence(*restored_words(text, costs, known))))
             for toxic, text in zip(batch["toxic"], batch["text"])
         ]
         yield pd.DataFrame(rows, columns=["toxic", "found"])
