@@ -4,7 +4,8 @@ Detected entities are replaced by invented ones of the same kind: an email
 stays an email with its top-level domain, a phone number keeps its country
 code and punctuation, a card number its length, network digit and validity, a
 name its title, script and capitals.  Known given names turn into others of
-the same gender.
+the same gender.  Names are found after a title; the same names elsewhere in that
+text are replaced too.
 
 A surrogate depends only on the entity and the key, so the same person or
 account reads the same in every document.  Replacement is a keyed permutation
@@ -18,6 +19,10 @@ texts stay missing and texts without entities stay as they are.
 
 from __future__ import annotations
 
+import unicodedata
+from collections import defaultdict
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +35,7 @@ MALE_NAMES = (
     "Martin", "Lucas", "Carlos", "Pierre", "Hans", "Robert", "Juan", "Louis",
 )
 
+TITLE = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? "
 #: What counts as an entity, by kind; the first kind that matches at a place wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -43,9 +49,11 @@ PATTERNS = {
     r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?\(?\d{1,4}\)?(?:(?: (?!\d{1,3}(?:\.\d{1,3}){3}(?!\d))|[.-])?\d{2,4}){1,4}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? \p{Lu}[\p{Ll}'’]+(?:[ -]\p{Lu}[\p{Ll}'’]+){0,2}",
+    "name": rf"\b{TITLE}" r"\p{Lu}[\p{Ll}'’]+(?:[ -]\p{Lu}[\p{Ll}'’]+){0,2}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: A name without the "'s" of a possessive.
+NAME_WORD = r"\p{Lu}(?:\p{Ll}+(?:['’]\p{Ll}{2,})?|['’]\p{Ll}{2,})"
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Characters trade places only within these, so words stay pronounceable and in their script.
@@ -55,33 +63,54 @@ NAME_LETTERS = (
 )
 
 
+@lru_cache(maxsize=None)
+def other_letters(listed: tuple[str, ...], kinds: str) -> tuple[str, ...]:
+    """The characters outside the alphabets ``listed`` whose Unicode category starts with one of ``kinds``, by script and category."""
+    known, first, groups = set("".join(listed)), tuple(kinds.split()), defaultdict(list)
+    for c in map(chr, range(0x110000)):
+        kind = unicodedata.category(c)
+        if kind.startswith(first) and c not in known:
+            groups[unicodedata.name(c, "").split(" ")[0].split("-")[0], kind].append(c)
+    # Scripts of one character share an alphabet.
+    shared = "".join(g[0] for g in groups.values() if len(g) == 1)
+    return (*("".join(g) for g in groups.values() if len(g) > 1), shared)
+
+
 def _number(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
 
-def _traded(letter: Column, shift: Column, alphabets: tuple[str, ...]) -> Column:
-    """``letter`` moved on by ``shift`` places within its alphabet; others stay."""
+def _traded(letter: Column, shift: Column, alphabets: tuple[str, ...], others: Column | None = None) -> Column:
+    """``letter`` moved on by ``shift`` places within its alphabet, also one of the array ``others``; the rest stay."""
     out = letter
+    if others is not None:
+        own = F.get(F.filter(others, lambda a: F.instr(a, letter) > 0), F.lit(0))
+        place = F.pmod(F.instr(own, letter) - 1 + shift, F.length(own)) + 1
+        out = F.when(F.ascii(letter) > 127, F.coalesce(F.substring(own, place.cast("int"), F.lit(1)), letter)).otherwise(letter)
     for alphabet in alphabets:
         at = F.instr(F.lit(alphabet), letter)
         out = F.when(at > 0, F.substring(F.lit(alphabet), (F.pmod(at - 1 + shift, F.lit(len(alphabet))) + 1).cast("int"), F.lit(1))).otherwise(out)
     return out
 
 
-def permuted(value: Column, key: str, alphabets: tuple[str, ...]) -> Column:
+def permuted(value: Column, key: str, alphabets: tuple[str, ...], kinds: str = "") -> Column:
     """A keyed permutation of the strings with the same pattern of alphabets.
 
+    Characters of the Unicode categories ``kinds`` outside ``alphabets`` move within their script.
+
     Every character moves by an amount drawn from those before it, then, on the
     way back, from those after it.  Each pass can be undone, so no two strings meet.
     """
 
+    others = F.array(*map(F.lit, other_letters(alphabets, kinds))) if kinds else None
+
     def one_pass(letters: Column, salt: str) -> Column:
         return F.aggregate(
             letters,
             F.struct(F.lit(salt).alias("seen"), F.array().cast("array<string>").alias("out")),
             lambda s, c: F.struct(
                 F.sha2(F.concat(s["seen"], c), 256).alias("seen"),
-                F.array_append(s["out"], _traded(c, _number(F.sha2(s["seen"], 256)), alphabets)).alias("out"),
+                F.array_append(s["out"], _traded(c, _number(F.sha2(s["seen"], 256)), alphabets, others)).alias("out"),
             ),
             lambda s: F.reverse(s["out"]),
         )
@@ -136,12 +165,13 @@ def _name(value: Column, key: str) -> Column:
             other = F.when(
                 F.array_contains(own, word), F.get(own, ((F.array_position(own, word) - 1 + turn) % len(names)).cast("int"))
             ).otherwise(other)
-        new = permuted(word, key, NAME_LETTERS)
-        new = F.when(F.array_contains(known, new), permuted(new, key, NAME_LETTERS)).otherwise(new)
+        new = permuted(word, key, NAME_LETTERS, "Lu Ll")
+        new = F.when(F.array_contains(known, new), permuted(new, key, NAME_LETTERS, "Lu Ll")).otherwise(new)
         return F.when(F.array_contains(known, word), other).otherwise(new)
 
-    words = F.split(value, " ")
-    return F.array_join(F.transform(words, lambda w, i: F.when(i == 0, w).otherwise(one(w))), " ")
+    title = F.regexp_extract(value, f"^{TITLE}", 0)
+    parts = F.regexp_extract_all(F.substring(value, F.length(title) + 1, F.length(value)), F.lit(rf"{NAME_WORD}|['’]s(?!\p{{L}})|\p{{L}}+|[^\p{{L}}]"), F.lit(0))
+    return F.concat(title, F.array_join(F.transform(parts, lambda w: F.when(w.rlike(r"^\p{L}"), one(w)).otherwise(w)), ""))
 
 
 def _around(value: Column, kept: str, change) -> Column:
@@ -152,7 +182,7 @@ def _around(value: Column, kept: str, change) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a detected entity."""
-    return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()], F.lit("secret"))
+    return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()], F.when(value.rlike(rf"^{NAME_WORD}(?:[ -]{NAME_WORD})*$"), F.lit("name")), F.lit("secret"))
 
 
 def surrogate(value: Column, kind: Column, key: str) -> Column:
@@ -161,7 +191,7 @@ def surrogate(value: Column, kind: Column, key: str) -> Column:
     domain = F.regexp_extract(value, r"\.[^.]+$", 0)
     name_at_host = F.substring(value, F.lit(1), F.length(value) - F.length(domain))
     return (
-        F.when(kind == "email", F.concat(permuted(name_at_host, key, text), domain))
+        F.when(kind == "email", F.concat(permuted(name_at_host, key, text, "L N"), domain))
         .when(kind == "ip", _ip(value, key))
         .when(kind == "iban", _around(value, "^[A-Z]{2}", lambda v: permuted(v, key, text)))
         .when(kind == "access_key", _around(value, "^[A-Z]{4}", lambda v: permuted(v, key, text)))
@@ -174,9 +204,18 @@ def surrogate(value: Column, kind: Column, key: str) -> Column:
     )
 
 
+def _wanted(text: Column) -> Column:
+    """The pattern of a text's entities: any kind, and the names that follow a title in it wherever else they stand."""
+    titled = F.array_join(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), "\n")
+    names = F.regexp_extract_all(F.regexp_replace(titled, f"(?m)^{TITLE}", ""), F.lit(NAME_WORD), F.lit(0))
+    one = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(names), "|"), F.lit(")"))
+    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), one, F.lit("(?:[ -]"), one, F.lit(r")*(?![\p{L}\p{N}])"))
+    return F.when(text.rlike(PATTERNS["name"]) & (F.size(names) > 0), again).otherwise(F.lit(ANY))
+
+
 def entities(text: Column, key: str) -> Column:
     """The entities of a text in order, each with its ``kind``, ``value`` and ``surrogate``."""
-    found = F.when(text.rlike(ANY), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    found = F.when(text.rlike(ANY), F.regexp_extract_all(text, _wanted(text), F.lit(0))).otherwise(F.array().cast("array<string>"))
     kinds = F.transform(found, lambda v: F.struct(kind_of(v).alias("kind"), v.alias("value")))
     return F.transform(
         kinds, lambda e: F.struct(e["kind"].alias("kind"), e["value"].alias("value"), surrogate(e["value"], e["kind"], key).alias("surrogate"))
@@ -187,7 +226,7 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text", found:
     """``documents`` with surrogates in ``text`` and the replaced entities in the new column ``found``."""
     if found in documents.columns:
         raise ValueError(f"documents already have a column {found!r}")
-    between = F.split(F.col(text), ANY, -1)
+    between = F.split(F.col(text), _wanted(F.col(text)), -1)
     new = F.array_join(
         F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col(found), i)["surrogate"], F.lit("")))), ""
     )
