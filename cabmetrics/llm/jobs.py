@@ -11,14 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmetrics.llm import chat, html_text, mixing, packing, pii, quality, simhash, toxicity, warc
+from cabmetrics.llm import bpe, chat, html_text, mixing, packing, pii, quality, simhash, toxicity, warc, whitening
+from cabmetrics.llm.periodic_runs import periodic_runs
 from cabmetrics.llm.words import word_count
 from cabmetrics.plans.output import persist_table
 
 #: Shingle length and largest bit distance of near duplicates.
 NEAR = {"shingle_words": 3, "radius": 3}
 SEQUENCE = 2048
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, RANKS = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_path() -> str:
@@ -126,3 +127,38 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "url", html_text.main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components, centred and scaled to variance one."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    documents = read(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
+    return documents.withColumn("decoded", bpe.decode(F.col("ids"), ranks)).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without their repetitions."""
+    found = documents.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Of equally long runs the one that starts first is the longest, then the one with the smaller period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("below"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest")["before"]).alias("start"),
+        F.col("longest")["length"].alias("length"),
+        (-F.col("longest")["below"]).alias("period"),
+        F.floor(1000 * F.col("longest")["length"] / -F.col("longest")["below"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
