@@ -30,10 +30,12 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.words import blocks
+
 #: Longest part, in bytes, that is merged in a matrix.
 WIDEST = 128
 #: Rows of one matrix, and parts remembered by a worker, at most.
-ROWS, KNOWN = 1 << 14, 1 << 19
+ROWS, KNOWN = 1 << 14, 1 << 18
 #: No pair; above every rank.
 NONE = np.iinfo(np.int32).max
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -222,13 +224,6 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def blocks(texts: pd.Series, size: int = 1 << 22) -> list[list[str]]:
-    """``texts`` in order, in lists of about ``size`` characters at most unless one text is longer."""
-    whole = [t or "" for t in texts]
-    ends = np.cumsum([*map(len, whole)]) // size
-    return [part.tolist() for part in np.split(np.array(whole, object), np.flatnonzero(np.diff(ends)) + 1)]
-
-
 def encode(text: Column, ranks: bytes) -> Column:
     """The token ids of a text."""
     pattern = split_pattern()
@@ -249,3 +244,16 @@ def decode(ids: Column, ranks: bytes) -> Column:
         return pd.Series([None if i is None else vocabulary(ranks).decode(i) for i in ids], dtype=object)
 
     return text(ids)
+
+
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """The token ``ids`` of a text and the ``decoded`` bytes they stand for, from one pass over the texts."""
+    pattern = split_pattern()
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        own = vocabulary(ranks)
+        rows = [(i, own.decode(i)) for block in blocks(texts) for i in own.encode(block, pattern)]
+        return pd.DataFrame(rows, columns=["ids", "decoded"])
+
+    return both(text)

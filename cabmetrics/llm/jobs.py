@@ -137,8 +137,8 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    documents = read(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return documents.withColumn("decoded", bpe.decode(F.col("ids"), ranks)).select(
+    documents = read(spark, tables_dir, "documents").select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("both"))
+    return documents.select("doc_id", "both.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

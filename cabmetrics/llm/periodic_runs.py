@@ -30,12 +30,14 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabmetrics.llm.words import blocks
+
 #: Fewest words of a run.
 SHORTEST = 12
 #: Periods below this are found by scanning each lag; a power of two.
 SCANNED = 32
-#: Words searched together, about.
-BLOCK_WORDS = 1 << 19
+#: Texts are searched together until they have this many characters.
+BLOCK_CHARACTERS = 1 << 21
 HIGHEST = np.iinfo(np.uint64).max
 
 
@@ -199,11 +201,9 @@ def periodic_runs(text: Column) -> Column:
 
     @F.pandas_udf("start array<long>, length array<long>, period array<long>, collapsed string")
     def found(texts: pd.Series) -> pd.DataFrame:
-        words = [(t or "").encode().split() for t in texts]
-        block = np.cumsum([*map(len, words)]) // BLOCK_WORDS
         rows = []
-        for own in np.split(np.arange(len(words)), np.flatnonzero(np.diff(block)) + 1):
-            rows += [(*runs.T, left.decode()) for runs, left in search([words[i] for i in own])]
+        for block in blocks(texts, BLOCK_CHARACTERS):
+            rows += [(*runs.T, left.decode()) for runs, left in search([t.encode().split() for t in block])]
         return pd.DataFrame(rows, columns=["start", "length", "period", "collapsed"])
 
     both = found(text)

@@ -58,7 +58,9 @@ def test_encoded_columns(spark, ranks):
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     encoded = rows.withColumn("ids", bpe.encode(F.col("text"), ranks)).withColumn("back", bpe.decode(F.col("ids"), ranks))
     assert [bytes(r["back"]).decode() for r in encoded.orderBy("id").collect()] == [t or "" for t in texts]
-    assert encoded.limit(0).count() == 0
+    both = rows.select("id", bpe.round_trip(F.col("text"), ranks).alias("both")).select("id", "both.*")
+    assert both.exceptAll(encoded.select("id", "ids", "back")).count() == 0
+    assert encoded.limit(0).count() == both.limit(0).count() == 0
 
 
 def every_run(words):
