@@ -1,16 +1,17 @@
 """Tukey fences from quartiles, exact or approximate.
 
 Exact quartiles are linearly interpolated at position ``p * (n - 1)`` of the
-ascending values.  They are computed in two distributed steps: the values are
-first collapsed to a (value, count) histogram by a hash aggregate that
-combines map-side (so a hot value costs nothing), then ``percentile`` with a
-frequency argument runs over the distinct values only.  Memory is bounded by
-the number of distinct values, not by the number of rows.
+ascending values.  The values are first collapsed to a histogram by a hash
+aggregate that combines map-side, so a hot value costs nothing.  A histogram of
+at most ``FEW_VALUES`` rows is then read by one ``percentile``.  A larger one, as
+of measures that hardly ever repeat, is cut into ranges, of which only those
+that hold the quartiles are sorted; no task gathers all values.  Both ways give
+the same numbers.
 
 The approximate variant uses ``percentile_approx``: one pass, a mergeable
 sketch of fixed size, and a rank error of about n / accuracy.
 
-Fences are fitted with one small Spark job and then applied as literal
+Fences are fitted with small Spark jobs and then applied as literal
 predicates, which keeps the filtering stage free of joins.
 """
 
@@ -23,6 +24,11 @@ from pyspark.sql import functions as F
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import nan_to_null
+from cabmetrics.operators.positions import values_at
+
+#: Histogram rows that one task may hold.
+FEW_VALUES = 100_000
+FENCES = "column string, n bigint, q1 double, q3 double, lower double, upper double"
 
 
 @dataclass(frozen=True)
@@ -59,15 +65,6 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull())
 
 
-def exact_quartiles(df: DataFrame, column: str) -> DataFrame:
-    """One row (n, q1, q3) with exact interpolated quartiles of ``column``."""
-    hist = _values(df, column).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    return hist.agg(
-        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.75)), F.col("w")).alias("q"),
-    ).select("n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-
-
 def approx_quartiles(df: DataFrame, column: str, accuracy: int = DEFAULT_RULES.approx_accuracy) -> DataFrame:
     """One row (n, q1, q3); each quartile is a value of the column, in one pass."""
     vals = _values(df, column)
@@ -99,8 +96,9 @@ def fences_frame(
     exact: bool = True,
 ) -> DataFrame:
     """One row (column, n, q1, q3, lower, upper) for ``column`` of ``df``."""
-    q = exact_quartiles(df, column) if exact else approx_quartiles(df, column, rules.approx_accuracy)
-    return with_fences(q, rules.iqr_factor).select(
+    if exact:
+        return df.sparkSession.createDataFrame([fit_fences(df, column, rules).as_row()], FENCES)
+    return with_fences(approx_quartiles(df, column, rules.approx_accuracy), rules.iqr_factor).select(
         F.lit(column).alias("column"), "n", "q1", "q3", "lower", "upper"
     )
 
@@ -111,9 +109,10 @@ def fit_fences(
     rules: CleaningRules = DEFAULT_RULES,
     exact: bool = True,
 ) -> Fences:
-    """Compute the fences of ``column`` (one small job; one row comes back)."""
-    row = fences_frame(df, column, rules, exact).first()
-    return Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"])
+    """Compute the fences of ``column``."""
+    if exact:
+        return fit_fence_chain(df, (column,), rules)[0]
+    return Fences(**fences_frame(df, column, rules, exact).first().asDict())
 
 
 def filter_iqr(
@@ -127,29 +126,39 @@ def filter_iqr(
     return df.where(fences.keeps()), fences
 
 
+def few_values(hist: DataFrame) -> bool:
+    """True if one task can hold the histogram."""
+    return hist.count() <= FEW_VALUES
+
+
 def fences_from_histogram(
     hist: DataFrame,
     column: str,
     rules: CleaningRules,
+    few: bool,
     where: Column | None = None,
     extra: tuple[Column, ...] = (),
 ) -> tuple[Fences, Row]:
     """Exact fences of ``column`` from a histogram with a count column ``__w``.
 
-    ``where`` restricts the rows the fences are fitted on, and ``extra``
-    aggregates are computed in the same pass (returned in the row).
+    ``few`` says that one task can hold the histogram.  ``where`` restricts the
+    rows the fences are fitted on, and ``extra`` aggregates over all of them
+    are returned in the row.
     """
-    # percentile with a weight accepts a value on several histogram rows.
     cond = F.col(column).isNotNull() if where is None else (where & F.col(column).isNotNull())
-    weight = F.when(cond, F.col("__w"))
-    q = hist.agg(
-        F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("n"),
-        F.percentile(F.when(cond, F.col(column)), F.array(F.lit(0.25), F.lit(0.75)), F.coalesce(weight, F.lit(1))).alias("q"),
-        *extra,
-    ).select("*", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3"))
-    row = with_fences(q, rules.iqr_factor).first()
-    fences = Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"])
-    return fences, row
+    if not few:
+        n, (q1, q3) = values_at(hist.where(cond), column, "__w", (0.25, 0.75))
+        quartiles = hist.agg(F.lit(n).cast("bigint").alias("n"), F.array(F.lit(q1), F.lit(q3)).cast("array<double>").alias("q"), *extra)
+    else:
+        # percentile with a weight accepts a value on several histogram rows.
+        weight = F.when(cond, F.col("__w"))
+        quartiles = hist.agg(
+            F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("n"),
+            F.percentile(F.when(cond, F.col(column)), F.array(F.lit(0.25), F.lit(0.75)), F.coalesce(weight, F.lit(1))).alias("q"),
+            *extra,
+        )
+    row = with_fences(quartiles.select("*", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")), rules.iqr_factor).first()
+    return Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"]), row
 
 
 def fences_from_histogram_chain(
@@ -163,9 +172,9 @@ def fences_from_histogram_chain(
     it, which equals fitting it on the surviving rows themselves.
     """
     fitted: list[Fences] = []
-    remaining = hist
+    remaining, few = hist, few_values(hist)
     for column in columns:
-        fences, _ = fences_from_histogram(remaining, column, rules)
+        fences, _ = fences_from_histogram(remaining, column, rules, few)
         fitted.append(fences)
         remaining = remaining.where(fences.keeps(F.col(column)))
     return fitted

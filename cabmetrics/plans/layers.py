@@ -22,7 +22,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.functions.time import duration_minutes, pickup_hour, time_band, weekday_name
 from cabmetrics.operators import validity as V
-from cabmetrics.operators.outliers import Fences, fences_from_histogram
+from cabmetrics.operators.outliers import Fences, few_values, fences_from_histogram
 from cabmetrics.operators.zones import ZONE_COLUMNS, attach_zones
 
 
@@ -133,14 +133,15 @@ def _fit(typed: DataFrame, rules: CleaningRules, exact: bool) -> tuple[Fences, F
         .persist()
     )
     try:
+        few = few_values(hist)
         valid = F.col("__stage") == 0
         rejects = tuple(
             F.coalesce(F.sum(F.when(F.col("__stage") == code, F.col("__w"))), F.lit(0)).alias(name)
             for code, name in ((1, "time_order"), (2, "positive"))
         )
         # The distance fences and the reject counts come from one pass over the histogram.
-        distance, row = fences_from_histogram(hist, V.DISTANCE, rules, where=valid, extra=rejects)
-        fare, _ = fences_from_histogram(hist.where(valid & distance.keeps()), V.FARE, rules)
+        distance, row = fences_from_histogram(hist, V.DISTANCE, rules, few, where=valid, extra=rejects)
+        fare, _ = fences_from_histogram(hist.where(valid & distance.keeps()), V.FARE, rules, few)
     finally:
         hist.unpersist()
     return distance, fare, {"time_order": int(row["time_order"]), "positive": int(row["positive"])}

@@ -8,9 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
-    DateType,
-    DecimalType,
-    IntegralType,
     NumericType,
     StringType,
     StructType,
@@ -37,8 +34,8 @@ FIELD_KINDS: dict[str, str] = {
     "trip_distance": "number",
     "fare_amount": "number",
     "passenger_count": "number",
-    "pickup_location_id": "id",
-    "LocationID": "id",
+    "pickup_location_id": "number",
+    "LocationID": "number",
     "Borough": "text",
     "Zone": "text",
     "service_zone": "text",
@@ -53,14 +50,8 @@ def usable(kind: str, data_type: DataType) -> bool:
     if isinstance(data_type, StringType):
         return True
     if kind == "time":
-        return isinstance(data_type, (TimestampNTZType, TimestampType, DateType))
-    if kind == "number":
-        return isinstance(data_type, NumericType)
-    if kind == "id":
-        return isinstance(data_type, IntegralType) or (
-            isinstance(data_type, DecimalType) and data_type.scale == 0
-        )
-    return False
+        return isinstance(data_type, (TimestampNTZType, TimestampType))
+    return kind == "number" and isinstance(data_type, NumericType)
 
 
 def check_schema(source: str, schema: StructType, fields: tuple[str, ...]) -> list[tuple]:
