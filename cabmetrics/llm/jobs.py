@@ -7,6 +7,8 @@ returns one row per document, page, piece or conversation.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +33,16 @@ def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
+@cache
 def surrogate_key() -> str:
-    """The secret that surrogates depend on, from ``SURROGATE_KEY``; runs that share it agree."""
-    return os.environ.get("SURROGATE_KEY", "default")
+    """The secret that surrogates depend on: ``SURROGATE_KEY``, whose runs agree, or else one drawn for this process."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data and secrets replaced by surrogates."""
     replaced = pii.replace_entities(read(spark, tables_dir, "documents").select("doc_id", "text"), surrogate_key())
-    return replaced.select(
+    return pii.checked(replaced).select(
         "doc_id", "text", F.size("entities").cast("long").alias("n_replaced"), F.array_distinct("entities.kind").alias("kinds")
     )
 

@@ -10,22 +10,28 @@ text are replaced too.
 A surrogate depends only on the entity and the key, so the same person or
 account reads the same in every document.  Replacement is a keyed permutation
 of the strings of one format, so two entities never share a surrogate;
-``collisions`` checks that over a corpus.  Where a permuted given name happens
+``checked`` makes sure of that over a corpus.  Where a permuted given name happens
 to be a known one, it is permuted again, as known ones are targets of their own.
 
-Everything is one projection per row; no rows are compared or moved.  Missing
-texts stay missing and texts without entities stay as they are.
+Replacing is one projection per row; no texts are compared or moved.  Missing
+texts stay missing and texts without entities stay as they are.  Long texts are
+read whole, and an entity may be as long as its text.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import unicodedata
 from collections import defaultdict
 from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmetrics.plans.output import persist_table
+
 FEMALE_NAMES = (
     "Anna", "Maria", "Emma", "Laura", "Julia", "Sarah", "Lisa", "Sofia",
     "Clara", "Alice", "Elena", "Marie", "Jane", "Mary", "Lucia", "Carmen",
@@ -38,7 +44,7 @@ MALE_NAMES = (
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа)\.? "
 #: What counts as an entity, by kind; the first kind that matches at a place wins.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
@@ -63,30 +69,57 @@ NAME_LETTERS = (
 )
 
 
+#: Letters with consecutive code points, from which on they are kept as a range instead of one by one.
+RANGE = 256
+
+
 @lru_cache(maxsize=None)
-def other_letters(listed: tuple[str, ...], kinds: str) -> tuple[str, ...]:
-    """The characters outside the alphabets ``listed`` whose Unicode category starts with one of ``kinds``, by script and category."""
-    known, first, groups = set("".join(listed)), tuple(kinds.split()), defaultdict(list)
-    for c in map(chr, range(0x110000)):
+def other_letters(listed: tuple[str, ...], kinds: str) -> tuple[tuple[str, ...], tuple[tuple[int, int], ...]]:
+    """The characters outside the alphabets ``listed`` whose Unicode category starts with one of ``kinds``.
+
+    They come by script and category as alphabets and, for large scripts, as ranges: first code point and size.
+    """
+    known, first, groups, ranges = set("".join(listed)), tuple(kinds.split()), defaultdict(list), []
+    for code in range(0x110000):
+        c = chr(code)
         kind = unicodedata.category(c)
         if kind.startswith(first) and c not in known:
-            groups[unicodedata.name(c, "").split(" ")[0].split("-")[0], kind].append(c)
+            groups[unicodedata.name(c, "").split(" ")[0].split("-")[0], kind].append(code)
+    alphabets = []
+    for codes in groups.values():
+        rest = ""
+        for run in np.split(np.array(codes), np.flatnonzero(np.diff(codes) > 1) + 1):
+            if len(run) >= RANGE:
+                ranges.append((int(run[0]), len(run)))
+            else:
+                rest += "".join(map(chr, run))
+        alphabets.append(rest)
     # Scripts of one character share an alphabet.
-    shared = "".join(g[0] for g in groups.values() if len(g) == 1)
-    return (*("".join(g) for g in groups.values() if len(g) > 1), shared)
+    shared = "".join(a for a in alphabets if len(a) == 1)
+    return (*(a for a in alphabets if len(a) > 1), shared), tuple(ranges)
 
 
 def _number(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 12), 16, 10).cast("long")
 
 
-def _traded(letter: Column, shift: Column, alphabets: tuple[str, ...], others: Column | None = None) -> Column:
-    """``letter`` moved on by ``shift`` places within its alphabet, also one of the array ``others``; the rest stay."""
+def _moved(letter: Column, shift: Column, alphabets: Column, ranges: Column) -> Column:
+    """``letter`` moved on within the one of ``alphabets`` or ``ranges`` that holds it, if any."""
+    own = F.get(F.filter(alphabets, lambda a: F.instr(a, letter) > 0), F.lit(0))
+    place = F.pmod(F.instr(own, letter) - 1 + shift, F.length(own)) + 1
+    code = F.ascii(letter)
+    span = F.get(F.filter(ranges, lambda r: code.between(r["first"], r["first"] + r["size"] - 1)), F.lit(0))
+    new = F.hex((span["first"] + F.pmod(code - span["first"] + shift, span["size"])).cast("long"))
+    return F.coalesce(
+        F.substring(own, place.cast("int"), F.lit(1)), F.decode(F.unhex(F.lpad(new, 8, "0")), "UTF-32"), letter
+    )
+
+
+def _traded(letter: Column, shift: Column, alphabets: tuple[str, ...], others: tuple[Column, Column] | None = None) -> Column:
+    """``letter`` moved on by ``shift`` places within its alphabet, also one of ``others``; the rest stay."""
     out = letter
     if others is not None:
-        own = F.get(F.filter(others, lambda a: F.instr(a, letter) > 0), F.lit(0))
-        place = F.pmod(F.instr(own, letter) - 1 + shift, F.length(own)) + 1
-        out = F.when(F.ascii(letter) > 127, F.coalesce(F.substring(own, place.cast("int"), F.lit(1)), letter)).otherwise(letter)
+        out = F.when(F.ascii(letter) > 127, _moved(letter, shift, *others)).otherwise(letter)
     for alphabet in alphabets:
         at = F.instr(F.lit(alphabet), letter)
         out = F.when(at > 0, F.substring(F.lit(alphabet), (F.pmod(at - 1 + shift, F.lit(len(alphabet))) + 1).cast("int"), F.lit(1))).otherwise(out)
@@ -102,7 +135,11 @@ def permuted(value: Column, key: str, alphabets: tuple[str, ...], kinds: str = "
     way back, from those after it.  Each pass can be undone, so no two strings meet.
     """
 
-    others = F.array(*map(F.lit, other_letters(alphabets, kinds))) if kinds else None
+    others = None
+    if kinds:
+        listed, ranges = other_letters(alphabets, kinds)
+        spans = F.from_json(F.lit(json.dumps([{"first": first, "size": size} for first, size in ranges])), "array<struct<first: int, size: int>>")
+        others = F.split(F.lit("\n".join(listed)), "\n"), spans
 
     def one_pass(letters: Column, salt: str) -> Column:
         return F.aggregate(
@@ -160,10 +197,10 @@ def _name(value: Column, key: str) -> Column:
     def one(word: Column) -> Column:
         other = word
         for names in (FEMALE_NAMES, MALE_NAMES):
-            own = F.array(*map(F.lit, names))
-            turn = 1 + sum(key.encode()) % (len(names) - 1)
+            # In an order that depends on the key, each name turns into the next one.
+            own = F.array(*map(F.lit, sorted(names, key=lambda name: hashlib.sha256(f"{key}/{name}".encode()).digest())))
             other = F.when(
-                F.array_contains(own, word), F.get(own, ((F.array_position(own, word) - 1 + turn) % len(names)).cast("int"))
+                F.array_contains(own, word), F.get(own, (F.array_position(own, word) % len(names)).cast("int"))
             ).otherwise(other)
         new = permuted(word, key, NAME_LETTERS, "Lu Ll")
         new = F.when(F.array_contains(known, new), permuted(new, key, NAME_LETTERS, "Lu Ll")).otherwise(new)
@@ -182,7 +219,7 @@ def _around(value: Column, kept: str, change) -> Column:
 
 def kind_of(value: Column) -> Column:
     """The kind of a detected entity."""
-    return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()], F.when(value.rlike(rf"^{NAME_WORD}(?:[ -]{NAME_WORD})*$"), F.lit("name")), F.lit("secret"))
+    return F.coalesce(*[F.when(value.rlike(f"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()], F.when(value.rlike(rf"^{NAME_WORD}(?:[ -]{NAME_WORD})*+$"), F.lit("name")), F.lit("secret"))
 
 
 def surrogate(value: Column, kind: Column, key: str) -> Column:
@@ -208,8 +245,8 @@ def _wanted(text: Column) -> Column:
     """The pattern of a text's entities: any kind, and the names that follow a title in it wherever else they stand."""
     titled = F.array_join(F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0)), "\n")
     names = F.regexp_extract_all(F.regexp_replace(titled, f"(?m)^{TITLE}", ""), F.lit(NAME_WORD), F.lit(0))
-    one = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(names), "|"), F.lit(")"))
-    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), one, F.lit("(?:[ -]"), one, F.lit(r")*(?![\p{L}\p{N}])"))
+    one = F.concat(F.lit("(?:"), F.array_join(F.array_distinct(names), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    again = F.concat(F.lit(ANY + r"|(?<![\p{L}\p{N}])"), one, F.lit("(?:[ -]"), one, F.lit(")*+"))
     return F.when(text.rlike(PATTERNS["name"]) & (F.size(names) > 0), again).otherwise(F.lit(ANY))
 
 
@@ -235,6 +272,19 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text", found:
     )
 
 
+class SurrogatesCollide(RuntimeError):
+    """Two entities of a corpus have the same surrogate."""
+
+
+def checked(replaced: DataFrame, found: str = "entities") -> DataFrame:
+    """``replaced`` as written to the shared folder, after a check that no two entities share a surrogate."""
+    stored = persist_table(replaced.sparkSession, replaced, "personal_data", "replaced")
+    hit = collisions(stored, found).first()
+    if hit:
+        raise SurrogatesCollide(f"{hit['count']} values of kind {hit['kind']} have one surrogate")
+    return stored
+
+
 def collisions(replaced: DataFrame, found: str = "entities") -> DataFrame:
     """Surrogates that stand for more than one value of a kind: none, unless the permutation is broken."""
     return (

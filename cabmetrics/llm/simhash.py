@@ -160,11 +160,13 @@ def near_links(spark: SparkSession, prints: DataFrame, radius: int) -> DataFrame
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int, radius: int, text: str = "text") -> DataFrame:
-    """``doc_id``, ``print`` (the fingerprint) and ``component_id``, the smallest id linked to it, for every row."""
+    """For every row its ``doc_id``, ``content`` (a hash of the text), ``print`` (the fingerprint), ``root`` and ``component_id``.
+
+    Linked rows share a ``root``; ``component_id`` is the smallest id among them.
+    """
     spark = documents.sparkSession
-    hashed = persist_table(
-        spark, documents.select("doc_id", simhash(F.col(text), shingle_words).alias("print")), "simhash", "prints"
-    )
+    prints = simhash(F.col(text), shingle_words).alias("print")
+    hashed = persist_table(spark, documents.select("doc_id", F.xxhash64(text).alias("content"), prints), "simhash", "prints")
     prints = persist_table(spark, hashed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash", "distinct")
     links = near_links(spark, prints, radius)
     roots = connected_components(spark, links)
@@ -172,19 +174,26 @@ def near_duplicates(documents: DataFrame, shingle_words: int, radius: int, text:
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return hashed.join(rooted.join(first, "root").select("print", "component_id"), "print")
+    return hashed.join(rooted.join(first, "root").select("print", "root", "component_id"), "print")
 
 
 def keep_one(documents: DataFrame, shingle_words: int, radius: int, text: str = "text") -> DataFrame:
-    """One document of each component: the one with the smallest id (rows without an id stay)."""
+    """One document of each component: the one with the smallest id (rows without an id stay).
+
+    Rows are told apart by id and text, so a text that shares its id with another one is not lost.
+    """
     kept = (
         near_duplicates(documents, shingle_words, radius, text)
         .filter("doc_id = component_id")
-        .select("doc_id")
-        .distinct()
+        .groupBy("root")
+        .agg(F.min(F.struct("doc_id", "content")).alias("kept"))
+        .select(F.col("kept.doc_id").alias("__id"), F.col("kept.content").alias("__content"))
     )
+    own = (F.col("doc_id") == F.col("__id")) & (F.xxhash64(text) == F.col("__content"))
     return (
-        documents.join(kept, "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
+        documents.join(kept, own, "left_semi")
+        .withColumn("__content", F.xxhash64(text))
+        .dropDuplicates(["doc_id", "__content"])
+        .select(*documents.columns)
         .unionByName(documents.filter("doc_id IS NULL"))
     )

@@ -24,6 +24,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -51,13 +52,22 @@ LOOKALIKES = {
 LOOKALIKE_COST, UNREAD_COST, MARK_COST, REPEAT_COST = 1.0, 12.0, 0.5, 0.5
 #: Cost of passing over a space, which nearly always parts two words.
 SPLIT_COST = 3.0
+#: Characters that a word split by spaces is read as far as; only its beginning tells.
+LONGEST_SPLIT = 40
+#: Readings that a worker remembers, at most.
+KNOWN_READINGS = 1 << 18
 
 WORD = re.compile(r"[^\W\d_]+")
-#: A letter disguised inside or at the start of a word.
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(€£*._-]+[^\W\d_]|(?<!\S)[0-9@$!|+(€£]+[^\W\d_]")
+#: Marks and look-alikes that disguise letters inside a word, and those that may also stand for its first.
+INSIDE, FIRST = r"0-9@$!|+(€£*._-", r"0-9@$!|+(€£"
+DISGUISE, AT_START = re.compile(rf"[{INSIDE}]+(?=[^\W\d_])"), re.compile(rf"[{FIRST}]+")
 DOUBLED = re.compile(r"([^\W\d_])\1+")
 #: Single letters or look-alikes with spaces between them.
 SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+(€£*])(?: (?:[^\W_]|[@$!|+(€£*])){2,}(?!\S)")
+#: Two single characters between spaces, as every run of spaced letters has.
+SINGLES = re.compile(r" \S \S ")
+#: Up to three letters that begin a word.
+LEAD = re.compile(f"[{LETTERS}]{{1,3}}")
 #: Punctuation around words, not part of them.
 AROUND = "\"'“”‘’()[]{}<>.,;:?"
 
@@ -141,7 +151,8 @@ def restore(word: str, costs: np.ndarray) -> str:
 def split_words(text: str, costs: np.ndarray) -> Iterator[str]:
     """Neighbouring pieces of a text with single spaces that more likely are one word than several.
 
-    The first of them may be words of their own, so the later ones also come without them.
+    The first of them may be words of their own, so the later ones also come
+    without them, each time as far as ``LONGEST_SPLIT`` characters on.
     """
     chars = np.frombuffer(f"  {text}  ".encode("utf-32-le", "surrogatepass"), np.uint32)
     spaces = np.flatnonzero(chars[2:-2] == 32) + 2
@@ -157,10 +168,9 @@ def split_words(text: str, costs: np.ndarray) -> Iterator[str]:
             while end in passed:
                 end = text.find(" ", end + 1)
             end = end if end > 0 else len(text)
-            pieces = text[start:end].strip(AROUND)
-            while " " in pieces:
-                yield pieces
-                pieces = pieces.partition(" ")[2]
+            while 0 < (space := text.find(" ", start, end)):
+                yield text[start : min(end, max(start + LONGEST_SPLIT, text.find(" ", space + 1, end)))].strip(AROUND)
+                start = space + 1
 
 
 def single(word: str) -> str:
@@ -168,18 +178,53 @@ def single(word: str) -> str:
     return DOUBLED.sub(r"\1", word)
 
 
+def disguised_words(text: str) -> Iterator[str]:
+    """The words of a text with single spaces that hold a disguised letter."""
+    end = 0
+    for found in DISGUISE.finditer(text):
+        at = found.start()
+        if at >= end and (text[at - 1 : at].isalpha() if at and text[at - 1] != " " else AT_START.fullmatch(found[0])):
+            start, end = text.rfind(" ", 0, at) + 1, text.find(" ", found.end())
+            end = end if end > 0 else len(text)
+            yield text[start:end]
+
+
+@lru_cache(maxsize=8)
+def shorter(starts: tuple[str, ...]) -> frozenset[str]:
+    """All that ``starts`` begin with."""
+    return frozenset(s[:n] for s in starts for n in range(len(s)))
+
+
+def reading_of(word: str, costs: np.ndarray, starts: tuple[str, ...]) -> str | None:
+    """The most likely reading of a word, or nothing if it is as plain as written or can begin with none of ``starts``."""
+    # Letters that come first, none of them doubled, are read as themselves.
+    lead = LEAD.match(word)
+    if lead and not lead[0].startswith(starts) and lead[0] not in shorter(starts) and not DOUBLED.search(lead[0]):
+        return None
+    if word.isalpha():
+        once = single(word)
+        return restore(word, costs) if once != word and once.startswith(starts) else None
+    return restore(word, costs)
+
+
 def restored_words(
-    text: str | None, costs: np.ndarray, known: dict[str, str], starts: tuple[str, ...] = ("",)
+    text: str | None, costs: np.ndarray, known: dict[str, str | None], starts: tuple[str, ...] = ("",)
 ) -> tuple[Counter[str], Counter[tuple[str, str]]]:
     """The words of a text in lower case, and the disguised ones as their first plain letters and their reading, with counts.
 
-    ``known`` remembers readings.  Words of letters only are not read if, without repeated letters, they begin with none of ``starts``.
+    ``known`` remembers readings.  Words that begin with none of ``starts`` are left out where that can be told before they are read.
     """
+    if len(known) > KNOWN_READINGS:
+        known.clear()
     text = " ".join((text or "").lower().split())
     words = Counter(WORD.findall(text))
-    disguised = Counter({word: n for word, n in words.items() if DOUBLED.search(word)})
-    if DISGUISED.search(text):
-        disguised.update({word: n for word, n in Counter(text.split(" ")).items() if DISGUISED.search(word)})
+    for word in filterfalse(known.__contains__, words):
+        known[word] = reading_of(word, costs, starts)
+    readings: Counter[tuple[str, str]] = Counter()
+    for word, n in words.items():
+        if (reading := known[word]) and reading != word:
+            readings[word, reading] += n
+    disguised = Counter(disguised_words(text))
 
     def take(spaced: re.Match[str]) -> str:
         # The first of spaced letters may be a word of its own, such as "a".
@@ -187,21 +232,15 @@ def restored_words(
             disguised.update((spaced[0], spaced[0][2:]))
         return "."
 
-    disguised.update(split_words(SPACED.sub(take, text), costs))
-    readings: Counter[tuple[str, str]] = Counter()
+    text = SPACED.sub(take, text) if SINGLES.search(f" {text} ") else text
+    disguised.update(split_words(text, costs))
     for written, n in disguised.items():
         word = written.replace(" ", "")
-        once = single(word) if word.isalpha() else None
-        if once and not once.startswith(starts):
-            continue
-        if once == word:
+        if word not in known:
+            known[word] = reading_of(word, costs, starts)
+        reading = known[word]
+        if reading is None and word.isalpha() and word.startswith(starts) and not DOUBLED.search(word):
             reading = word
-        else:
-            if word not in known:
-                if len(known) > 100_000:
-                    known.clear()
-                known[word] = restore(word, costs)
-            reading = known[word]
         plain = WORD.search(written)
         if reading and plain and plain[0] != reading:
             readings[plain[0], reading] += n
@@ -237,7 +276,7 @@ class ToxicityModel:
     costs: np.ndarray
     shares: dict[str, float]
     base: float
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[str, str | None] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.starts = {w.rstrip(FREQUENT)[:3] for w in self.shares}
@@ -252,7 +291,7 @@ class ToxicityModel:
 
 
 def _words_of(batches: Iterator[pd.DataFrame], costs: np.ndarray) -> Iterator[pd.DataFrame]:
-    known: dict[str, str] = {}
+    known: dict[str, str | None] = {}
     for batch in batches:
         rows = [
             (toxic, sorted(evidence(*restored_words(text, costs, known))))
@@ -261,16 +300,16 @@ def _words_of(batches: Iterator[pd.DataFrame], costs: np.ndarray) -> Iterator[pd
         yield pd.DataFrame(rows, columns=["toxic", "found"])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression by Newton steps; the first one is the intercept."""
+def _logistic(x: np.ndarray, y: np.ndarray, rows: np.ndarray, penalty: float = 0.1) -> np.ndarray:
+    """Weights of a ridge-penalised logistic regression by Newton steps, each row of ``x`` standing for ``rows``; the first one is the intercept."""
     x = np.hstack([np.ones((len(x), 1)), x])
     w = np.zeros(x.shape[1])
     ridge = np.full(len(w), penalty)
     ridge[0] = 1e-3
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + ridge * w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
+        slope = x.T @ (rows * (p - y)) + ridge * w
+        step = np.linalg.solve((x * (rows * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -334,18 +373,20 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", label: str
     )
     chosen = _choose(counts, toxic, rows)
     vocabulary = F.array(*map(F.lit, chosen)).cast("array<string>")
-    table = labelled.select("toxic", F.array_intersect("found", vocabulary).alias("found")).toPandas()
+    # Texts with the same evidence count as one row, so the table is small: most have none.
+    same = labelled.groupBy("toxic", F.array_intersect("found", vocabulary).alias("found")).agg(F.count("*").alias("rows"))
+    table = same.toPandas()
     place = {word: n for n, word in enumerate(chosen)}
     x = np.zeros((len(table), len(chosen)))
     for row, found in enumerate(table["found"]):
         x[row, [place[w] for w in found]] = 1
-    y = table["toxic"].to_numpy(float)
+    y, n = table["toxic"].to_numpy(float), table["rows"].to_numpy(float)
     # Words that merely keep company with telling ones, as in copies of a text, get next to no weight.
-    telling = (_logistic(x, y)[1:] >= LEAST_WEIGHT) & ((x.T @ y + 0.5) / (x.sum(axis=0) + 1) >= LEAST_SHARE)
-    x, words = x[:, telling], [w for w, t in zip(chosen, telling) if t]
-    shares = (x.T @ y + 0.5) / (x.sum(axis=0) + 1)
-    none = ~x.any(axis=1)
-    return ToxicityModel(costs, dict(zip(words, map(float, shares))), float((y[none].sum() + 0.5) / (none.sum() + 1)))
+    shares = (x.T @ (n * y) + 0.5) / (x.T @ n + 1)
+    telling = (_logistic(x, y, n)[1:] >= LEAST_WEIGHT) & (shares >= LEAST_SHARE)
+    none = n * ~x[:, telling].any(axis=1)
+    words = dict(zip((w for w, t in zip(chosen, telling) if t), map(float, shares[telling])))
+    return ToxicityModel(costs, words, float(((none * y).sum() + 0.5) / (none.sum() + 1)))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
