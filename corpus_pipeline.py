@@ -29,7 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data and secrets; ``n_chars`` follows the new text."""
-    replaced = pii.replace_entities(docs, jobs.surrogate_key(), found="_entities").drop("_entities")
+    found = "entities"
+    while found in docs.columns:
+        found = f"_{found}"
+    replaced = pii.checked(pii.replace_entities(docs, jobs.surrogate_key(), found=found), found).drop(found)
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
