@@ -161,7 +161,7 @@ def fences_from_histogram(
     return Fences(column, int(row["n"]), row["q1"], row["q3"], row["lower"], row["upper"]), row
 
 
-def fences_from_histogram_chain(
+def fit_counted_fences(
     hist: DataFrame,
     columns: tuple[str, ...],
     rules: CleaningRules = DEFAULT_RULES,
@@ -196,7 +196,7 @@ def fit_fence_chain(
     values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
     hist = values.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w")).persist()
     try:
-        return fences_from_histogram_chain(hist, columns, rules)
+        return fit_counted_fences(hist, columns, rules)
     finally:
         hist.unpersist()
 

@@ -20,6 +20,7 @@ from cabmetrics.operators.kpis import (
     overall_kpis as overall_of,
     with_ratios,
 )
+from cabmetrics.operators.positions import with_rows_below
 from cabmetrics.operators.quality import money_sum
 from cabmetrics.operators.ranking import average_rank, top_k
 from cabmetrics.operators.zones import attach_zones
@@ -274,3 +275,24 @@ def approx_distinct_destinations(spark: SparkSession, tables_dir: str, rules: Cl
         F.count(F.lit(1)).alias("trip_count"),
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.trim("dropoff_location_id"), lg_k))).cast("bigint").alias("distinct_dropoffs"),
     )
+
+
+def trip_profit_rank(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Every eligible trip's place among all by fare per mile, highest first; equal ones share the mean of their places.
+
+    Trips are counted by ratio, and positions run over the distinct ratios
+    range by range, so no task sorts all trips.
+    """
+    ratio = F.round("fare_per_mile", 9).alias("ratio")
+    trips = with_ratios(TripContext(spark, tables_dir, rules).eligible).select(
+        "trip_id", "pickup_datetime", "Zone", "Borough", "fare_per_mile", ratio
+    )
+    trips = persist_table(spark, trips, "trip_profit_rank", "ratios")
+    counts = persist_table(spark, trips.groupBy("ratio").agg(F.count(F.lit(1)).alias("ties")), "trip_profit_rank", "counts")
+    n = F.lit(trips.count())
+    ranks = with_rows_below(counts, "ratio", "ties").select(
+        "ratio",
+        (n - F.col("below") - (F.col("ties") - 1) / 2).alias("profit_rank"),
+        (F.col("below") / n * 100).alias("lower_pct"),
+    )
+    return trips.join(ranks, "ratio").drop("ratio")

@@ -9,6 +9,7 @@ from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
 from cabmetrics.functions.time import duration_minutes, hour_start
 from cabmetrics.operators import validity as V
+from cabmetrics.operators.queues import waiting_times
 from cabmetrics.operators.zones import bounded_broadcast
 from cabmetrics.plans.context import TripContext
 from cabmetrics.plans.output import persist_table
@@ -37,6 +38,33 @@ def zone_cab_balance(spark: SparkSession, tables_dir: str, rules: CleaningRules
     )
 
 
+def cab_idle_time(
+    spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, minutes: int = 60
+) -> DataFrame:
+    """Per zone and hour of day: pickups, those served by a cab waiting in the zone, and how long these cabs had waited.
+
+    Cabs leave after ``minutes`` without a fare; it must divide an hour.
+    """
+    ctx = TripContext(spark, tables_dir, rules)
+    ends = F.array(*[
+        F.struct(F.col(f"{end}_location_id").alias("id"), F.col(f"{end}_datetime").alias("time"), F.lit(end == "pickup").alias("pickup"))
+        for end in ("pickup", "dropoff")
+    ])
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    events = V.basic_validity(ctx.raw).select(F.explode(ends).alias("e")).select(
+        ascii_int_id("e.id").alias("LocationID"), F.timestamp_diff("MICROSECOND", epoch, F.col("e.time")).alias("at"), "e.pickup"
+    )
+    known = bounded_broadcast(ctx.zones.select("LocationID"), rules.max_broadcast_rows)
+    matched = events.join(known, "LocationID", "left_semi").withColumnRenamed("LocationID", "zone")
+    slots = waiting_times(matched, minutes * 60_000_000)
+    hour = F.pmod(F.floor(F.col("slot") * minutes / 60), F.lit(24)).cast("int")
+    totals = slots.groupBy(F.col("zone").alias("LocationID"), hour.alias("hour")).agg(
+        *[F.sum(c).alias(c) for c in ("pickups", "served", "waited")]
+    )
+    idle = F.try_divide(F.col("waited") / 60_000_000, "served")
+    return totals.select("LocationID", "hour", "pickups", "served", idle.alias("avg_idle_min"))
+
+
 def shared_ride_potential(
     spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, seconds: int = 300
 ) -> DataFrame:

@@ -327,7 +327,7 @@ def load_deliveries(
     table = f"{target}/raw"
     ledger = f"{target}/_deliveries"
     done = set()
-    if _exists(spark, ledger):
+    if path_exists(spark, ledger):
         # One ledger row per completed delivery: small by construction.
         done = {
             (r[0], r[1])
@@ -352,10 +352,10 @@ def load_deliveries(
             [(year, month, rows, datetime.now(timezone.utc).replace(tzinfo=None))], LEDGER_SCHEMA
         ).write.mode("append").parquet(ledger)
         log.info("delivery %d-%02d: %d raw rows", year, month, rows)
-    return read_table(spark, table, like=trips) if _exists(spark, table) else trips.limit(0)
+    return read_table(spark, table, like=trips) if path_exists(spark, table) else trips.limit(0)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
