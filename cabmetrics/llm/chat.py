@@ -27,6 +27,8 @@ _HEADS = "|".join(re.escape(c[0]) + r"(\\*)" + re.escape(c[1:]) for c in CONTROL
 _CONTROL = re.compile(_HEADS)
 _ESCAPED = re.compile(_HEADS.replace(r"(\\*)", r"(\\+)"))
 _TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + "\n", re.DOTALL)
+#: A line break or a backslash, as written in a role.
+_IN_ROLE = re.compile(r"\\(n|\\)")
 
 Span = tuple[int, int]
 
@@ -50,7 +52,7 @@ def parse(formatted: str) -> list[tuple[str, str, Span]]:
         turn = _TURN.match(formatted, at)
         if not turn:
             raise ValueError(f"no turn at character {at}")
-        role = unescape(turn[1]).replace("\\n", "\n") if "\\n" in turn[1] else unescape(turn[1])
+        role = _IN_ROLE.sub(lambda m: "\n" if m[1] == "n" else "\\", unescape(turn[1]))
         turns.append((role, unescape(turn[2]), turn.span(2)))
         at = turn.end()
     return turns
@@ -58,7 +60,7 @@ def parse(formatted: str) -> list[tuple[str, str, Span]]:
 
 def render_turn(role: str, text: str) -> str:
     """One turn, escaped only if it would not be read back as it is."""
-    role_line = role.replace("\n", "\\n")
+    role_line = role.replace("\\", "\\\\").replace("\n", "\\n")
     content = text
     for _ in range(2):
         rendered = f"{START}{role_line}\n{content}{END}\n"

@@ -35,18 +35,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE stored at ``path`` (a tokenizer JSON file), with special strings read as plain text."""
+    """The byte-level BPE stored at ``path`` (a tokenizer JSON file)."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    special = {token["id"] for token in spec.get("added_tokens", []) if token.get("special")}
+    special = {token["content"]: token["id"] for token in spec.get("added_tokens", []) if token.get("special")}
     # The file spells each byte as one character: itself if printable, else one from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in printable}
     byte_of |= {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(printable)))}
     ranks = {
-        bytes(byte_of[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if rank not in special
+        bytes(byte_of[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if rank not in special.values()
     }
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -59,7 +59,7 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
 
 
 def _tokenize(batches: Iterator[pd.DataFrame], path: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
-    encode = tokenizer(path).encode_ordinary
+    encode = partial(tokenizer(path).encode, allowed_special="all")
     for batch in batches:
         for first in range(0, len(batch), 1000):
             rows = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ PARTS = st.lists(st.sampled_from([*chat.CONTROL, "\\", "<", "<\\|im_end|>", "\n"
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", ""]), PARTS), max_size=5))
+@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "", "a\\nb", "a\nb", "\\", "<\\|im_end|>\\\n"]), PARTS), max_size=5))
 def test_chats_come_back_as_they_were(turns):
     formatted, spans = chat.render(turns)
     assert [(r, t) for r, t, _ in chat.parse(formatted)] == turns
@@ -64,6 +65,19 @@ def test_main_text_leaves_the_rest_of_the_page():
     assert model.main_text(None) == model.main_text("") == ""
 
 
+def test_formulas_belong_to_their_sentence():
+    page = "<article><h1>T</h1><p>Let <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> be given</article>"
+    assert html_text.trained().main_text(page) == "T\n\nLet x=2 be given"
+
+
+def test_tags_that_never_end_take_one_pass():
+    start = time.monotonic()
+    for piece in ("<a ", "<script ", "<p class='", '<a href="x', "<!x ", "<a =' "):
+        html_text.Page("<p>text</p>" + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - start < 20
+    assert html_text.Page("<p title=it's>some <b class='x>y'>text</b></p>").blocks == [(1, "some text")]
+
+
 def test_a_head_may_end_without_its_tag():
     model = html_text.trained()
     start = "<!doctype html><html><head><meta charset=utf-8><title>T</title><script>s()</script><link href=x>\n"
