@@ -79,3 +79,23 @@ def values_at(counts: DataFrame, column: str, weight: str, shares: tuple[float,
         return (high - place) * value[low] + (place - low) * value[high]
 
     return n, [at(p) for p in places]
+
+
+def value_at_place(df: DataFrame, column: str, place: int, ranges: int = 10_000) -> float:
+    """The value at ``place`` (from 0) in the ascending order of the double ``column``, which has no NULL.
+
+    Rows are counted in equal ranges between the lowest and the highest value,
+    then in the range that holds the place, until it holds one value only.
+    """
+    value = F.col(column)
+    low, high = df.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        part = F.least(F.floor((value - low) / (high - low) * ranges), F.lit(ranges - 1))
+        counts = df.where(value.between(low, high)).groupBy(part.alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high")
+        )
+        for _, n, low, high in sorted(counts.collect()):
+            if place < n:
+                break
+            place -= n
+    return low

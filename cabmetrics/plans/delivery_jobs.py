@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
@@ -22,6 +22,7 @@ from cabmetrics.operators.kpis import DURATION, KPI_COLUMNS, RATIO_COLUMNS, with
 from cabmetrics.operators.outliers import fit_counted_fences, with_fences
 from cabmetrics.operators.zones import attach_zones
 from cabmetrics.plans.context import TripContext
+from cabmetrics.plans.output import persist_table
 from cabmetrics.plans.source_jobs import path_exists
 from cabmetrics.workspace import run_folder
 
@@ -160,3 +161,53 @@ def zone_kpis_incremental(
     means = [(F.col(c) / F.col("trip_count")).alias(k) for c, k in zip(RATIO_COLUMNS, KPI_COLUMNS)]
     year, month = F.floor(F.col("month") / 100).alias(YEAR), (F.col("month") % 100).alias(MONTH)
     return sums.select(year, month, "Zone", "Borough", "trip_count", *means)
+
+
+def month_completion(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Each pickup month's trips as received up to every delivery, and their estimated final number.
+
+    The growth from one delivery after a month to the next is taken over all
+    months that had reached it by then.  The trips are read once into counts per
+    pickup month and delivery; months are numbered from the start of the year.
+    """
+    delivery = ((F.col(YEAR) - rules.year) * 12 + F.col(MONTH)).cast("int")
+    counts = persist_table(
+        spark,
+        TripContext(spark, tables_dir, rules).raw.groupBy(F.month(V.PICKUP).alias("month"), *DELIVERY, delivery.alias("delivery"))
+        .agg(F.count(F.lit(1)).alias("trips")),
+        "month_completion",
+        "counts",
+    )
+    latest = counts.agg(F.max("delivery")).first()[0] or 1
+    lag = F.greatest(F.col("delivery") - F.col("month"), F.lit(0)).alias("lag")
+    arrived = counts.groupBy("month", lag).agg(F.sum("trips").alias("trips"))
+    grid = spark.range(1, 13).select(
+        F.col("id").cast("int").alias("month"), F.explode(F.sequence(F.lit(0), F.lit(max(latest - 1, 0)))).alias("lag")
+    )
+    in_time = Window.partitionBy("month").orderBy("lag")
+    received = grid.join(arrived, ["month", "lag"], "left").select(
+        "month", "lag", F.coalesce(F.sum("trips").over(in_time), F.lit(0)).alias("received")
+    )
+    received = received.withColumn("before", F.lag("received").over(in_time))
+    up_to = Window.partitionBy("lag").orderBy("month")
+    growth = F.coalesce(F.try_divide(F.sum("received").over(up_to), F.sum("before").over(up_to)), F.lit(1.0))
+    known = received.select(F.col("month").alias("latest_month"), "lag", "received", growth.alias("growth"))
+    age = F.col("delivery") - F.col("month")
+    # The first lag listed is the one reached; the others are still to come.
+    lags = (
+        counts.select(*DELIVERY, "delivery").distinct()
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .where(age >= 0)
+        .withColumn("lag", F.explode(F.sequence(age, F.col("delivery") - 1)))
+        .withColumn("latest_month", F.least(F.col("delivery") - F.col("lag"), F.lit(12)))
+    )
+    reached = F.col("lag") == age
+    return (
+        lags.join(known, ["latest_month", "lag"])
+        .groupBy(*DELIVERY, F.col("month").alias("pickup_month"))
+        .agg(
+            F.max(F.when(reached, F.col("received"))).alias("received"),
+            F.product(F.when(reached, F.lit(1.0)).otherwise(F.col("growth"))).alias("growth"),
+        )
+        .select(*DELIVERY, "pickup_month", "received", (F.col("received") * F.col("growth")).alias("estimate"))
+    )

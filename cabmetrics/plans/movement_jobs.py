@@ -1,4 +1,4 @@
-"""Where cabs go and how deliveries change: pooling, cab balance and drift between deliveries."""
+"""Where cabs go and how deliveries change: pooling, cab balance, cabs in use, hubs and drift between deliveries."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cabmetrics.config import DEFAULT_RULES, CleaningRules
 from cabmetrics.functions.parsing import ascii_int_id
-from cabmetrics.functions.time import duration_minutes, hour_start
+from cabmetrics.functions.time import duration_minutes, hour_start, ntz_literal
 from cabmetrics.operators import validity as V
+from cabmetrics.operators.hubs import hub_scores
 from cabmetrics.operators.queues import waiting_times
 from cabmetrics.operators.zones import bounded_broadcast
 from cabmetrics.plans.context import TripContext
+from cabmetrics.plans.kpi_jobs import pickup_dropoff_flows
 from cabmetrics.plans.output import persist_table
 
 
@@ -65,6 +67,48 @@ def cab_idle_time(
     return totals.select("LocationID", "hour", "pickups", "served", idle.alias("avg_idle_min"))
 
 
+def cabs_in_use_by_hour(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Most cabs with passengers at one moment, and their mean number, for every hour of the year.
+
+    Pickups and dropoffs are first summed per moment, then run through within
+    each hour; what is under way at the start of an hour comes from the sums of
+    the hours before it.  Long trips therefore need no row for each hour.
+    """
+    trips = V.basic_validity(TripContext(spark, tables_dir, rules).raw).select("trip_id", V.PICKUP, V.DROPOFF).distinct()
+    ends = F.array(*[F.struct(F.col(c).alias("at"), F.lit(n).alias("cabs")) for c, n in ((V.PICKUP, 1), (V.DROPOFF, -1))])
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    start, end = ntz_literal(rules.year_start), ntz_literal(rules.year_end)
+    hours = spark.range(1).select(F.explode(F.sequence(start, end - an_hour, an_hour)).alias("at"), F.lit(0).alias("cabs"))
+    changes = trips.select(F.explode(ends).alias("e")).select("e.*").where(F.col("at") < end).unionByName(hours)
+    moments = changes.groupBy(hour_start("at").alias("hour_start"), "at").agg(F.sum("cabs").alias("cabs"))
+    running = F.sum("cabs").over(Window.partitionBy("hour_start").orderBy("at"))
+    to_go = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("hour_start") + an_hour)
+    hourly = moments.withColumn("running", running).groupBy("hour_start").agg(
+        F.sum("cabs").alias("more"), F.max("running").alias("most"), F.sum(F.col("cabs") * to_go).alias("cab_time")
+    )
+    earlier = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)  # one row per hour
+    waiting = hourly.withColumn("already", F.coalesce(F.sum("more").over(earlier), F.lit(0)))
+    hour = 3_600_000_000
+    return waiting.select(
+        "hour_start",
+        (F.col("already") + F.col("most")).alias("peak_cabs"),
+        ((F.col("already") * hour + F.col("cab_time")) / hour).alias("avg_cabs"),
+    )
+
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Zones ranked as hubs: many trips arrive there from zones that score high themselves."""
+    flows = pickup_dropoff_flows(spark, tables_dir, rules).select(
+        F.col("pickup_id").alias("start"), F.col("dropoff_id").alias("goal"), F.col("trip_count").alias("trips")
+    )
+    names = TripContext(spark, tables_dir, rules).zones.select("LocationID", "Zone")
+    best_first = Window.orderBy(F.round("flow_score", 9).desc())  # one row per zone
+    scores = hub_scores(flows).select(F.col("place").alias("LocationID"), F.col("score").alias("flow_score"))
+    return scores.join(names, "LocationID").select(
+        "LocationID", "Zone", "flow_score", F.rank().over(best_first).cast("long").alias("flow_rank")
+    )
+
+
 def shared_ride_potential(
     spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES, seconds: int = 300
 ) -> DataFrame:

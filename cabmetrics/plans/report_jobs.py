@@ -104,6 +104,38 @@ def monthly_quality_impact(spark: SparkSession, tables_dir: str, rules: Cleaning
     )
 
 
+def revenue_breakdown(spark: SparkSession, tables_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Clean revenue by pickup month and payment type, split into fares, tips, tolls and surcharges.
+
+    Subtotals leave the month, the payment type or both NULL.  The trips are
+    summed once; the subtotals are sums of these sums.
+    """
+    parts = {
+        "fares": ["fare_amount"],
+        "tips": ["tip_amount"],
+        "tolls": ["tolls_amount"],
+        "surcharges": ["extra", "mta_tax", "imp_surcharge", "airport_fee"],
+        "charged": ["total_amount"],
+    }
+    money = {name: sum(F.coalesce(F.col(c).cast("decimal(18,2)"), F.lit(0)) for c in columns) for name, columns in parts.items()}
+    keys = ["pickup_month", "payment_type"]
+    sums = TripContext(spark, tables_dir, rules).trusted.groupBy(F.month("pickup_datetime").alias(keys[0]), keys[1]).agg(
+        F.count(F.lit(1)).alias("trips"), *[F.sum(c).alias(name) for name, c in money.items()]
+    )
+    # A row of zeros keeps the grand total when there are no trips.
+    nothing = spark.range(1).select(*[F.lit(0).alias(c) for c in ("trips", *money)])
+    levels = F.array(*[
+        F.struct(*[(F.col(k) if k in kept else F.lit(None)).alias(k) for k in keys], F.lit(len(kept)).alias("level"), F.lit(kept[:1] == keys[:1]).alias("by_month"))
+        for kept in (keys, keys[:1], keys[1:], [])
+    ])
+    stacked = sums.withColumn("of", F.explode(levels)).select("of.*", "trips", *money)
+    total = nothing.select(F.lit(0).alias("level"), F.lit(False).alias("by_month"), "*")
+    totals = stacked.unionByName(total, allowMissingColumns=True).groupBy(*keys, "level", "by_month").agg(
+        F.sum("trips").alias("trips"), *[F.sum(c).cast("double").alias(c) for c in money]
+    )
+    return totals.select(*keys, "trips", *money, (F.try_divide("tips", "fares") * 100).alias("tip_pct"))
+
+
 def build_report(
     impact: DataFrame,
     zone_kpis: DataFrame,

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from cabmetrics.plans import cleaning_jobs, kpi_jobs, model_jobs, movement_jobs, reference_sql, report_jobs, source_jobs, step_jobs
+from cabmetrics.plans import cleaning_jobs, delivery_jobs, kpi_jobs, model_jobs, movement_jobs, reference_sql, report_jobs, source_jobs, step_jobs
 from cabmetrics.plans.movement_sql import MOVEMENT_SQL
 from cabmetrics.streaming import trip_stream
 from compare import duck_connection, frames_equal
 
 REFERENCE_SQL = reference_sql.REFERENCE_SQL | MOVEMENT_SQL
-MODULES = (cleaning_jobs, kpi_jobs, model_jobs, movement_jobs, report_jobs, source_jobs, step_jobs, trip_stream)
+MODULES = (cleaning_jobs, delivery_jobs, kpi_jobs, model_jobs, movement_jobs, report_jobs, source_jobs, step_jobs, trip_stream)
 # Step jobs whose plain name is taken by the column function they apply.
 RENAMED = {"pickup_hour": step_jobs.pickup_hour_step, "percent_removed": step_jobs.percent_removed_step}
 JOBS = {
