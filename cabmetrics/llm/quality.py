@@ -3,6 +3,8 @@
 Each rule bounds one measure of a text: its length in words, its mean word
 length, symbols, exclamation marks or shouted words per word, the share of
 stop words, words repeated on the spot, and lines or passages that repeat.
+Rules on word length and stop words suit languages in Latin script and pass
+texts in others.
 ``judge`` compiles the table into one projection, so a document is judged in
 the task that reads it and nothing is shuffled.
 
@@ -36,13 +38,14 @@ PASSAGE = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """``measure`` must lie in [low, high]; texts under ``from_words`` words pass."""
+    """``measure`` must lie in [low, high]; texts under ``from_words`` words pass, and with ``latin`` those in other scripts."""
 
     name: str
     measure: str
     low: float | None = None
     high: float | None = None
     from_words: int = 0
+    latin: bool = False
 
     def holds(self) -> Column:
         value, ok = F.col(self.measure), F.lit(True)
@@ -50,6 +53,8 @@ class Rule:
             ok = ok & (value >= self.low)
         if self.high is not None:
             ok = ok & (value <= self.high)
+        if self.latin:
+            ok = ok | (F.col("foreign_per_word") > 0.5)
         return ok | (F.col("n_words") < self.from_words)
 
 
@@ -60,11 +65,11 @@ BASE_RULES = (
 )
 
 RULES = (
-    Rule("word_length", "mean_word_chars", low=2.0, high=15.0),
+    Rule("word_length", "mean_word_chars", low=2.0, high=15.0, latin=True),
     Rule("symbols", "symbols_per_word", high=0.1),
     Rule("exclamations", "exclamations_per_word", high=0.3),
     Rule("shouting", "shouted_per_word", high=0.3),
-    Rule("stop_words", "stop_word_share", low=0.005, from_words=200),
+    Rule("stop_words", "stop_word_share", low=0.005, from_words=200, latin=True),
     Rule("stuttering", "stutter_share", high=0.3),
     Rule("repeated_lines", "dup_line_share", high=0.4),
 )
@@ -120,10 +125,12 @@ def measure(documents: DataFrame, keep: Sequence[str] = ("doc_id",), text: str =
         F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(body, F.lit("!")).alias("_exclamations"),
         F.regexp_count(body, F.lit(r"\p{Lu}{2,}")).alias("_shouted"),
+        # Stretches of letters outside the Latin script.
+        F.regexp_count(body, F.lit(r"[\p{L}&&[^\p{IsLatin}]]+")).alias("_foreign"),
     )
     counted = read.select(
         *keep,
-        "n_symbols", "_exclamations", "_shouted", "_words",
+        "n_symbols", "_exclamations", "_shouted", "_foreign", "_words",
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -139,7 +146,7 @@ def measure(documents: DataFrame, keep: Sequence[str] = ("doc_id",), text: str =
     return counted.select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines",
         repeats.cast("long").alias("n_repeat_words"),
-        "_exclamations", "_shouted", "_stop", "_stutter", "_n_lines",
+        "_exclamations", "_shouted", "_foreign", "_stop", "_stutter", "_n_lines",
     ).select(
         *keep, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (100 * per_word("n_repeat_words")).alias("repeat_percent"),
@@ -147,6 +154,7 @@ def measure(documents: DataFrame, keep: Sequence[str] = ("doc_id",), text: str =
         per_word("n_symbols").alias("symbols_per_word"),
         per_word("_exclamations").alias("exclamations_per_word"),
         per_word("_shouted").alias("shouted_per_word"),
+        per_word("_foreign").alias("foreign_per_word"),
         per_word("_stop").alias("stop_word_share"),
         per_word("_stutter").alias("stutter_share"),
         (F.col("n_dup_lines") / F.greatest(F.col("_n_lines"), F.lit(1))).alias("dup_line_share"),

@@ -26,7 +26,7 @@ from functools import partial
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmetrics.plans.output import persist_table
@@ -91,6 +91,15 @@ def parse_record(raw: bytes) -> dict:
     }
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the store that Spark would use for it, as every task can open it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    scheme, _, place = store.makeQualified(path).toString().partition(":")
+    # A local path has one slash here.
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{place if place.startswith('//') else '//' + place}"
+
+
 def _write(batches: Iterator[pd.DataFrame], folder: str, date: str) -> Iterator[pd.DataFrame]:
     store, path = fs.FileSystem.from_uri(folder)
     name, count, size = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0
@@ -117,7 +126,7 @@ def write_archives(pages: DataFrame, date: str, folder: str | None = None) -> Da
     ``folder`` must be new and seen by all nodes; the default lies in the shared folder of the session.
     """
     spark = pages.sparkSession
-    folder = run_folder(spark, "warc", folder)
+    folder = full_address(spark, run_folder(spark, "warc", folder))
     keyed = pages.select(
         "page_id", "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest")
     )
