@@ -58,8 +58,9 @@ MARKUP = re.compile(
 )
 NAMING = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[a-zA-Z]{2,}")
-#: Elements that hold others; the rest nearly always go with their parent.
-CONTAINERS = frozenset("article aside body center details div fieldset footer form header main menu nav ol section table ul".split())
+#: Elements that hold others, and lists, which part from their parent less often; the rest nearly always go with it.
+CONTAINERS = frozenset("article aside body center details div fieldset footer form header main menu nav section table".split())
+LISTS = frozenset(["ol", "ul"])
 #: Elements that may stand in a head, besides those whose content is skipped; anything else ends it.
 IN_HEAD = frozenset("base link meta noframes".split())
 #: Words of text from which an element counts as longer.
@@ -163,9 +164,15 @@ class Page:
         end_block()
 
     def features(self) -> list[tuple[str, ...]]:
-        """What is seen of each element."""
+        """What is seen of each element.  The items of a list are seen together, as the list's own text."""
+        all_chars, all_links = self.text_chars[:], self.link_chars[:]
+        for n, tag in enumerate(self.tags):
+            if tag == "li" and self.tags[self.parent[n]] in LISTS:
+                for sums in (all_chars, all_links):
+                    sums[self.parent[n]] += sums[n]
+                    sums[n] = 0
         out = []
-        for tag, names, chars, links in zip(self.tags, self.names, self.text_chars, self.link_chars):
+        for tag, names, chars, links in zip(self.tags, self.names, all_chars, all_links):
             size = sum(chars > 6 * step for step in LENGTH_STEPS)
             out.append((f"<{tag}>", *names, f"length {size}", f"links {2 * links > chars}" if chars else "links none"))
         return out
@@ -176,10 +183,15 @@ def _names(attributes: str) -> tuple[str, ...]:
     return tuple(sorted(words | {w[:-1] for w in words if w.endswith("s") and len(w) > 3}))
 
 
+def kind(tag: str) -> int:
+    """Which of the chances in ``inherits`` an element has."""
+    return 1 if tag in CONTAINERS else 2 if tag in LISTS else 0
+
+
 class ContentModel:
     """Log-odds of content for each feature, and how likely an element is content if its parent is not, or is.
 
-    ``inherits`` holds these two chances for other elements and for containers.
+    ``inherits`` holds these two chances for other elements, for containers and for lists.
     """
 
     def __init__(self, evidence: dict[str, float], inherits: tuple[tuple[float, float], ...], root: float = 0.4):
@@ -202,14 +214,14 @@ class ContentModel:
             for n, found in list(enumerate(page.features()))[1:]:
                 kinds[labels[n]] += 1
                 seen[labels[n]].update(f for f in found if "markedcontent" not in f)
-                pairs[page.tags[n] in CONTAINERS, labels[page.parent[n]], labels[n]] += 1
+                pairs[kind(page.tags[n]), labels[page.parent[n]], labels[n]] += 1
         evidence = {
             f: math.log((seen[1][f] + 0.3) / (kinds[1] + 0.6)) - math.log((seen[0][f] + 0.3) / (kinds[0] + 0.6))
             for f in seen[0].keys() | seen[1].keys()
         }
         inherits = tuple(
-            tuple((pairs[holds, p, 1] + 0.5) / (pairs[holds, p, 0] + pairs[holds, p, 1] + 1) for p in (0, 1))
-            for holds in (False, True)
+            tuple((pairs[kind, p, 1] + 0.5) / (pairs[kind, p, 0] + pairs[kind, p, 1] + 1) for p in (0, 1))
+            for kind in range(3)
         )
         return cls(evidence, inherits)
 
@@ -219,7 +231,7 @@ class ContentModel:
         get = self.evidence.get
         own = [math.exp(max(-12.0, min(12.0, sum([get(f, 0.0) for f in found])))) for found in page.features()]
         own[0], parent = 1.0, page.parent
-        chances = [self.inherits[tag in CONTAINERS] for tag in page.tags]
+        chances = [self.inherits[kind(tag)] for tag in page.tags]
         # Upward: what an element's subtree says about its parent, as odds; children come after parents.
         below, up = own[:], [1.0] * n
         for i in range(n - 1, 0, -1):

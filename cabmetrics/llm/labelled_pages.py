@@ -32,4 +32,10 @@ LABELLED_PAGES = (
     <div id="disqus" class="user-comments"><h3>{2}</h3><div class="comment-body"><p>{20}</p></div><div class="comment-body"><p>{6}</p></div></div>""",
     """<div class="container"><section class="hero banner promo"><h2>{4}</h2><p>{12}</p></section><main*><h1>{3}</h1><p>{9}</p><p>{22}</p></main><section class="comments"><p>{40}</p></section><div class="related-links"><p>{9}</p></div></div>""",
     """<article class="entry"*><h1>{7}</h1><p>{1}</p><p>{90}</p><p>{2}</p><nav- class="toc menu"><a>{2}</a></nav></article><section class="reader-comments"><ul><li>{22}</li><li>{9}</li></ul></section>""",
+    """<nav><ul><li><a>{1}</a></li><li><a>{1}</a></li></ul></nav><article*><h1>{5}</h1><p>{40}</p><h2>{1}</h2><ol><li><a>{7}</a></li><li><a>{4}</a></li><li><a>{2}</a></li><li><a>{9}</a></li></ol></article><footer>{6}</footer>""",
+    """<div class="menu"><ul><li><a>{1}</a></li></ul></div><div class="post-content"*><h1>{4}</h1><p>{50}</p><h2>{1}</h2><ul class="references sources"><li><a>{8}</a></li><li><a>{3}</a></li><li><a>{5}</a></li></ul>
+    <ul- class="related share"><li><a>{4}</a></li></ul></div><div class="footer"><a>{1}</a></div>""",
+    """<main*><h1>{6}</h1><p>{30}</p><ul><li><a>{6}</a></li><li><a>{2}</a></li><li><a>{1}</a></li></ul><p>{20}</p></main><aside><ul><li><a>{4}</a></li></ul></aside>""",
+    """<nav><a>{1}</a></nav><article*><h1>{5}</h1><p>{35}</p><h2>{1}</h2><ul><li><a>{2}</a></li></ul><p>{25}</p><ul><li><a>{3}</a></li></ul><p>{12}</p><ul><li><a>{2}</a></li></ul><ul><li><a>{6}</a></li><li><a>{2}</a></li></ul><h2>{2}</h2><ul><li><a>{4}</a></li><li><a>{9}</a></li></ul>
+    <h2>{1}</h2><ul><li><a>{8}</a></li><li><a>{7}</a></li><li><a>{5}</a></li><li><a>{9}</a></li></ul></article><footer><a>{1}</a></footer>""",
 )

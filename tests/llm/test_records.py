@@ -6,6 +6,7 @@ import io
 import os
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,6 +71,19 @@ def test_formulas_belong_to_their_sentence():
     assert html_text.trained().main_text(page) == "T\n\nLet x=2 be given"
 
 
+@pytest.mark.parametrize("tag", ["ol", "ul", "ul class=references"])
+@pytest.mark.parametrize("items", [1, 3, 200])
+def test_an_article_keeps_its_list_of_links(tag, items):
+    links = "".join(f"<li><a href=/{n}>Source number {n}</a></li>" for n in range(items))
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/news>News</a></li></ul>"
+    page = (
+        f"<nav>{menu}</nav><article><h1>Title</h1><p>{'word ' * 40}</p><h2>Sources</h2><{tag}>{links}</{tag[:2]}>"
+        f"<ul class=related><li><a href=/x>Read this too</a></li></ul></article><div class=menu>{menu}</div>"
+    )
+    expected = ["Title", ("word " * 40).strip(), "Sources", *(f"Source number {n}" for n in range(items))]
+    assert html_text.trained().main_text(page).split("\n\n") == expected
+
+
 def test_tags_that_never_end_take_one_pass():
     start = time.monotonic()
     for piece in ("<a ", "<script ", "<p class='", '<a href="x', "<!x ", "<a =' "):
@@ -98,7 +112,7 @@ def test_marginals_equal_enumeration():
     for labels in product((0, 1), repeat=len(own)):
         weight = model.root if labels[0] else 1 - model.root
         for i in range(1, len(own)):
-            chance = model.inherits[page.tags[i] in html_text.CONTAINERS][labels[page.parent[i]]]
+            chance = model.inherits[html_text.kind(page.tags[i])][labels[page.parent[i]]]
             weight *= (chance if labels[i] else 1 - chance) * (2.718281828459045 ** own[i] if labels[i] else 1)
         total += weight
         content = [c + weight * x for c, x in zip(content, labels)]
