@@ -42,6 +42,29 @@ class Mix:
     max_repeats: int
 
 
+def _in_order(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with the ``number`` of each source in the order of their names, from 0.
+
+    Sources are stored in ranges of names, and each range goes on counting where the one before ended.
+    """
+    stored = persist_table(
+        sizes.sparkSession,
+        sizes.repartitionByRange("unnamed", "source_key").withColumn("name_range", F.spark_partition_id()),
+        "mixing", "sources",
+    )
+    earlier = Window.orderBy("name_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    starts = stored.groupBy("name_range").agg(F.count("*").alias("n")).select(
+        "name_range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")
+    )
+    inside = Window.partitionBy("name_range").orderBy("unnamed", "source_key")
+    return (
+        stored.withColumn("place", F.row_number().over(inside) - 1)
+        .join(F.broadcast(starts), "name_range")
+        .withColumn("number", F.col("start") + F.col("place"))
+        .drop("name_range", "start", "place")
+    )
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_repeats: int = 3, budget_share: float = 1.0
 ) -> DataFrame:
@@ -52,29 +75,25 @@ def source_targets(
     exceeds ``max_repeats`` times its source; what a full source leaves goes
     to the others by weight.
     """
-    in_order = Window.orderBy("unnamed", "source_key")
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weight = F.get(F.array(*map(F.lit, weights)), ((F.row_number().over(in_order) - 1) % len(weights)).cast("int"))
-    most = F.col("source_size") * float(max_repeats)
-    # Sources fill up in order of most / weight; ``level`` is what a unit of weight gets if all before are full.
-    filling = Window.orderBy("fills_at", "unnamed", "source_key")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    following = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(everything) * budget_share
-    return (
-        sizes.withColumn("weight", weight)
-        .withColumn("most", most)
+    weight = F.get(F.array(*map(F.lit, weights)), (F.col("number") % len(weights)).cast("int"))
+    sources = (
+        _in_order(sizes)
+        .withColumn("weight", weight)
+        .withColumn("most", F.col("source_size") * float(max_repeats))
         .withColumn("fills_at", F.col("most") / F.col("weight"))
-        .withColumn(
-            "level",
-            (budget - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(following),
-        )
-        .withColumn("full", F.col("fills_at") <= F.col("level"))
-        .withColumn("shared", F.max(F.when(~F.col("full"), F.col("level"))).over(everything))
-        .select(
-            "source_key", "unnamed", "source_size",
-            F.when(F.col("full"), F.col("most")).otherwise(F.col("weight") * F.col("shared")).alias("target"),
-        )
+    )
+    # ``level`` is what a unit of weight gets.  It rises as sources fill up, until no other one does.
+    budget = (sizes.agg(F.sum("source_size")).first()[0] or 0) * budget_share
+    level, before = 0.0, -1.0
+    while level > before:
+        full = F.col("fills_at") <= level
+        used, open_weight = sources.agg(F.sum(F.when(full, F.col("most"))), F.sum(F.when(~full, F.col("weight")))).first()
+        if not open_weight:
+            break
+        before, level = level, (budget - (used or 0.0)) / open_weight
+    return sources.select(
+        "source_key", "unnamed", "source_size",
+        F.when(F.col("fills_at") <= level, F.col("most")).otherwise(F.col("weight") * level).alias("target"),
     )
 
 
