@@ -90,6 +90,19 @@ def test_stream_dedup_survives_a_restart(spark, scratch):
     assert all(first[r] == 1 for r in set(rows[10:]) - set(rows[:10]))
 
 
+def folder_tables(spark, scratch, *partition_by):
+    """Tables whose trips (those of ``sample_rows``) lie in a folder of several files."""
+    tables = f"{scratch}/tables"
+    trips_frame(spark, sample_rows()).repartition(3).write.partitionBy(*partition_by).parquet(f"{tables}/taxi_trips.parquet")
+    spark.createDataFrame([(100, "B", "Z", "Core"), (101, "B", "Y", "Core")], ZONES_DDL).write.parquet(f"{tables}/zones.parquet")
+    return tables
+
+
+def test_stream_dedup_reads_a_folder_of_files(spark, scratch):
+    got = S.stream_dedup_trips(spark, folder_tables(spark, scratch), output_dir=f"{scratch}/job")
+    assert sorted(r["trip_id"] for r in got.collect()) == sorted(r[0] for r in set(sample_rows()))
+
+
 def test_stream_counters_update_across_batches(spark, scratch):
     os.makedirs(f"{scratch}/in")
     rows = sample_rows()
