@@ -90,10 +90,10 @@ def test_stream_dedup_survives_a_restart(spark, scratch):
     assert all(first[r] == 1 for r in set(rows[10:]) - set(rows[:10]))
 
 
-def folder_tables(spark, scratch, *partition_by):
-    """Tables whose trips (those of ``sample_rows``) lie in a folder of several files."""
+def folder_tables(spark, scratch, *partition_by, more=()):
+    """Tables whose trips (those of ``sample_rows`` and ``more``) lie in a folder of several files."""
     tables = f"{scratch}/tables"
-    trips_frame(spark, sample_rows()).repartition(3).write.partitionBy(*partition_by).parquet(f"{tables}/taxi_trips.parquet")
+    trips_frame(spark, [*sample_rows(), *more]).repartition(3).write.partitionBy(*partition_by).parquet(f"{tables}/taxi_trips.parquet")
     spark.createDataFrame([(100, "B", "Z", "Core"), (101, "B", "Y", "Core")], ZONES_DDL).write.parquet(f"{tables}/zones.parquet")
     return tables
 
@@ -103,6 +103,14 @@ def test_stream_dedup_reads_a_folder_of_files(spark, scratch):
     assert sorted(r["trip_id"] for r in got.collect()) == sorted(r[0] for r in set(sample_rows()))
 
 
+def test_stream_demand_reads_a_folder_of_files(spark, scratch):
+    got = S.stream_demand_by_day_band(spark, folder_tables(spark, scratch), output_dir=f"{scratch}/job").collect()
+    # Six valid trips in each of three months, one of them twice; every trip takes 12 minutes and costs 12.50.
+    assert sum(r["trip_count"] for r in got) == 19
+    assert {r["day_of_week"]: r["trip_count"] for r in got} == {"Monday": 7, "Thursday": 12}
+    assert {(r["avg_duration_min"], r["avg_fare_usd"]) for r in got} == {(12.0, 12.5)}
+
+
 def test_stream_counters_update_across_batches(spark, scratch):
     os.makedirs(f"{scratch}/in")
     rows = sample_rows()
