@@ -111,6 +111,17 @@ def test_stream_demand_reads_a_folder_of_files(spark, scratch):
     assert {(r["avg_duration_min"], r["avg_fare_usd"]) for r in got} == {(12.0, 12.5)}
 
 
+def test_stream_hourly_counts_read_a_folder_of_files(spark, scratch):
+    got = S.stream_hourly_zone_counts(spark, folder_tables(spark, scratch), output_dir=f"{scratch}/job").collect()
+    expected = {}
+    for r in sample_rows():
+        if r[2] and r[2].year == 2022:
+            zone = int(r[17]) if int(r[17]) in (100, 101) else None  # id 102 is not in the lookup
+            key = (r[2].replace(minute=0), zone)
+            expected[key] = expected.get(key, 0) + 1
+    assert {(r["window_start"], r["LocationID"]): r["trip_count"] for r in got} == expected
+
+
 def test_stream_counters_update_across_batches(spark, scratch):
     os.makedirs(f"{scratch}/in")
     rows = sample_rows()
