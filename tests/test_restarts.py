@@ -122,6 +122,13 @@ def test_stream_hourly_counts_read_a_folder_of_files(spark, scratch):
     assert {(r["window_start"], r["LocationID"]): r["trip_count"] for r in got} == expected
 
 
+def test_stream_quality_counters_read_a_partitioned_folder(spark, scratch):
+    tables = folder_tables(spark, scratch, "data_file_year", "data_file_month")
+    got = S.stream_quality_counters(spark, tables, output_dir=f"{scratch}/job").collect()
+    counts = {(r["data_file_year"], r["data_file_month"]): (r["rows_received"], r["rows_valid"]) for r in got}
+    assert counts == {(2022, 1): (7, 7), (2022, 2): (7, 6), (2022, 3): (7, 6)}
+
+
 def test_stream_counters_update_across_batches(spark, scratch):
     os.makedirs(f"{scratch}/in")
     rows = sample_rows()
