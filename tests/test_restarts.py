@@ -129,6 +129,12 @@ def test_stream_quality_counters_read_a_partitioned_folder(spark, scratch):
     assert counts == {(2022, 1): (7, 7), (2022, 2): (7, 6), (2022, 3): (7, 6)}
 
 
+def test_stream_surge_alerts_read_a_folder_of_files(spark, scratch):
+    surge = [trip(i, 2) for i in (0, 3, 6, 9)]  # four pickups in one zone and hour, none on the days before
+    got = S.stream_surge_alerts(spark, folder_tables(spark, scratch, more=surge), output_dir=f"{scratch}/job").collect()
+    assert [tuple(r) for r in got] == [(100, datetime(2022, 2, 3, 8), 4, 0.0)]
+
+
 def test_stream_counters_update_across_batches(spark, scratch):
     os.makedirs(f"{scratch}/in")
     rows = sample_rows()
